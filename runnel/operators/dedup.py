@@ -1,0 +1,16 @@
+"""Dropping redelivered copies of records."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def dedup(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Keep one row per distinct ``ids``; copies must be identical rows.
+
+    Planned as a hash aggregate on the ids, with a partial aggregate before the
+    shuffle, so copies within an input split are dropped before they move.
+    """
+    return df.dropDuplicates(list(ids))
