@@ -195,6 +195,11 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     order = _as_cols(order)
     cols = df.columns
     d, enc = encode_keys(df, keys)
+    # Carry only the encoded keys through the exchange and decode them at the
+    # end: both branches below then read identical columns up to the shuffle,
+    # so Spark computes that shuffle once and reuses it.
+    encoded = [k for k in keys if k not in enc]
+    d = d.drop(*encoded)
     if bucket is None and not enc:
         bucket = F.lit(0)
     part = list(enc)
@@ -202,16 +207,29 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         d = d.withColumn("_bucket", bucket)
         part.append("_bucket")
     if dedup_on:
-        d = d.repartition(*part).dropDuplicates(part + list(dedup_on))
+        missing = [c for c in dedup_on if c not in d.columns]
+        if missing:
+            raise ValueError(f"dedup_on columns {missing} are not plain columns of the input")
+        # Copies are identical rows, so a distinct within the key's partitions
+        # drops them without a second shuffle on the record id.
+        d = d.repartition(*part).distinct()
     local_window = Window.partitionBy(*part).orderBy(*order)
+
+    decode = {key: F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).alias(key)
+              for i, key in enumerate(keys) if key in encoded}
+
+    def restore(frame: DataFrame, extra: list[str]) -> DataFrame:
+        return frame.select(*[decode.get(c, F.col(c)) for c in cols], *extra)
+
     if bucket is None:
         key_window = Window.partitionBy(*part)
         whole = [_bucket_total(spec, order).over(key_window).alias(name) for name, spec in key_totals.items()]
-        return d.select(*cols, *[_local(spec, local_window).alias(name) for name, spec in outputs.items()],
-                        *whole)
+        local = d.select(*d.columns, *[_local(spec, local_window).alias(name) for name, spec in outputs.items()],
+                         *whole)
+        return restore(local, [*outputs, *key_totals])
 
-    local = d.select(*cols, *part, *[_local(spec, local_window).alias(f"_l_{name}")
-                                     for name, spec in outputs.items()])
+    local = d.select(*d.columns, *[_local(spec, local_window).alias(f"_l_{name}")
+                                   for name, spec in outputs.items()])
     totals = d.groupBy(*part).agg(*[_bucket_total(spec, order).alias(f"_t_{name}")
                                     for name, spec in outputs.items()],
                                   *[_bucket_total(spec, order).alias(f"_w_{name}")
@@ -223,5 +241,6 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
                             *[_whole(spec.kind, F.col(f"_w_{name}")).over(all_buckets).alias(name)
                               for name, spec in key_totals.items()])
     joined = local.join(offsets, on=part, how="inner")
-    return joined.select(*cols, *[_combine(spec.kind, F.col(f"_e_{name}"), F.col(f"_l_{name}")).alias(name)
-                                  for name, spec in outputs.items()], *key_totals.keys())
+    combined = joined.select(*joined.columns, *[_combine(spec.kind, F.col(f"_e_{name}"), F.col(f"_l_{name}")).alias(name)
+                                                for name, spec in outputs.items()])
+    return restore(combined, [*outputs, *key_totals])
