@@ -25,18 +25,32 @@ def _finish(query, timeout: int) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def run_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 partition_by: Sequence[str] | None = None, timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
+                 partition_by: Sequence[str] | None = None, timeout: int = DEFAULT_TIMEOUT_SECONDS,
+                 timers: bool = False) -> None:
     """Append a stream's rows to files at ``path`` until its sources are drained.
 
     The file sink's own log makes each micro-batch's files visible exactly
-    once, even if a micro-batch is re-run after a failure.
+    once, even if a micro-batch is re-run after a failure.  ``timers=True`` is
+    for queries with processing-time timeouts: their pending timers would keep
+    an ``availableNow`` run starting empty micro-batches, so empty batches are
+    switched off for the run (timers still fire in batches that carry data).
     """
     writer = (df.writeStream.format(fmt).outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _finish(writer.start(), timeout)
+    spark = df.sparkSession
+    previous = spark.conf.get(NO_DATA_BATCHES, "true")
+    if timers:
+        spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        _finish(writer.start(), timeout)
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, previous)
 
 
 def run_batches_to_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",

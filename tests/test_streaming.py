@@ -98,3 +98,23 @@ def test_changed_totals_stream(spark):
     for r in _batch_counts(spark).collect():
         want[r["word"]] = max(want.get(r["word"], 0), r["cnt"])
     assert got == want
+
+
+def test_late_rows_go_to_side_output(spark):
+    from runnel.streaming.windows import split_outputs, windows_with_late_rows
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    schema = "id bigint, word string, t timestamp"
+    # Made-up records in arrival order: the third file brings a record for a
+    # window the watermark has already passed (t=3 after t=40 with no delay).
+    files = [[(1, "a", 1.0), (2, "a", 2.0), (3, "b", 12.0)], [(4, "a", 40.0)], [(5, "a", 3.0), (6, "a", 41.0)]]
+    for rows in files:
+        spark.createDataFrame([(i, w, dt.datetime.fromtimestamp(t, dt.timezone.utc)) for i, w, t in rows],
+                              schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+    rows = windows_with_late_rows(stream.withWatermark("t", "0 seconds"), ["word"], "t", 10, "id", check_every_ms=1)
+    run_to_files(rows, out, ckpt, timeout=120, timers=True)
+    windows, late = split_outputs(spark.read.parquet(out), ["word"])
+    assert sorted((r["word"], r["window_start"].timestamp(), r["records"]) for r in windows.collect()) == [
+        ("a", 0.0, 2), ("b", 10.0, 1)]
+    assert [(r["word"], r["id"]) for r in late.collect()] == [("a", 5)]
