@@ -102,6 +102,6 @@ def window_reduce(df: DataFrame, keys: Sequence[str], time: str, size: str,
     ``reducer`` maps output names to aggregate Columns (for example
     :func:`heaviest_record`, or ``{"cnt": F.sum("cnt")}`` for the additive
     reduce).  Aggregates fold incrementally and merge partial results, the
-    same contract as a two-argument reduce function with no initial value.
+    same meaning as a two-argument reduce function with no initial value.
     """
     return tumbling(df, keys, time, size, reducer, delay)

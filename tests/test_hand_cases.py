@@ -173,7 +173,7 @@ def test_approx_counts_one_sided(spark):
 
 
 def test_sources(spark):
-    assert from_values(spark, ["hello spark", "hello flink"]).count() == 2
+    assert from_values(spark, ["hello spark", "hello stream"]).count() == 2
     assert sequence(spark, 1, 10).agg(F.sum("id")).first()[0] == 55
     assert sequence(spark, 1, 20, 4).count() == 20
     users = from_records(spark, [(1, "zs"), (2, "lisi")], "id int, name string")
