@@ -150,3 +150,107 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
         query.stop()
     return split_outputs(spark.read.parquet(out), ["word"])[0].select(
         "word", "window_start", "window_end", F.col("records").alias("cnt"))
+
+
+# ---------------------------------------------------------------- restartable runs
+#
+# Each ``run_*`` function below is one run of a restartable job: it reads the
+# Parquet files in ``source`` as a stream (one micro-batch per file, in file
+# order), continues from the checkpoint in ``job`` if there is one, and stops
+# when the files present are consumed.  Running it again after more files
+# have arrived resumes where it stopped.  ``read_*`` reads the job's output.
+
+def _source(spark: SparkSession, source: str, *cols: str) -> DataFrame:
+    schema = spark.read.parquet(source).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
+    return stream.select(*cols) if cols else stream
+
+
+def _paths(job: str) -> tuple[str, str]:
+    return os.path.join(job, "out"), os.path.join(job, "checkpoint")
+
+
+def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str = "value",
+                           collapse: bool = True) -> None:
+    """Running ``(word, cnt)`` per token occurrence of a line stream, in keyed state of shape ``kind``."""
+    from runnel.streaming.jobs import running_word_counts_stream
+    out, ckpt = _paths(job)
+    lines = _source(spark, source, "line_id", "received_at", "value")
+    run_to_files(running_word_counts_stream(lines, kind, collapse), out, ckpt)
+
+
+def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds: float = 5.0) -> None:
+    """Running count per word whose state expires after ``ttl_seconds`` without the word."""
+    from runnel.streaming.jobs import ttl_word_count_stream
+    out, ckpt = _paths(job)
+    lines = _source(spark, source, "line_id", "received_at", "value")
+    run_to_files(ttl_word_count_stream(lines, ttl_seconds), out, ckpt)
+
+
+def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
+    """At every ``n``-th occurrence of a word, its count so far."""
+    from runnel.streaming.jobs import count_trigger_word_count_stream
+    out, ckpt = _paths(job)
+    lines = _source(spark, source, "line_id", "received_at", "value")
+    run_to_files(count_trigger_word_count_stream(lines, n), out, ckpt)
+
+
+def run_buffered_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
+    """Running word counts released in global groups of exactly ``n``; the remainder is kept by the job."""
+    from runnel.streaming.jobs import running_word_counts_stream
+    from runnel.streaming.runner import full_batch_release_sink, run_with_sink
+    out, ckpt = _paths(job)
+    lines = _source(spark, source, "line_id", "received_at", "value")
+    sink = full_batch_release_sink(out, os.path.join(job, "remainder"), ["received_at", "line_id", "pos"], n)
+    run_with_sink(running_word_counts_stream(lines), sink, ckpt)
+
+
+def run_changed_word_totals(spark: SparkSession, source: str, job: str) -> None:
+    """Per-word totals in update mode: each micro-batch writes the words whose totals changed."""
+    out, ckpt = _paths(job)
+    lines = _source(spark, source, "line_id", "value")
+    run_batches_to_table(changed_word_totals(lines), out, ckpt)
+
+
+def run_event_count_trigger(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
+    """Count-triggered totals per word over a stream of word records (order: ``event_id``)."""
+    from runnel.streaming.state import count_trigger_state
+    out, ckpt = _paths(job)
+    records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
+    fired = count_trigger_state(records, ["word"], ["event_id"], "cnt", n)
+    run_to_files(fired.select("word", "fire_no", "event_id", "total"), out, ckpt)
+
+
+def run_event_full_batches(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
+    """Running totals per word released in global groups of ``n`` in ``event_id`` order."""
+    from runnel.streaming.runner import full_batch_release_sink, run_with_sink
+    from runnel.streaming.state import running_state
+    out, ckpt = _paths(job)
+    records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
+    totals = running_state(records, ["word"], ["event_id"], "cnt", "value", "total")
+    sink = full_batch_release_sink(out, os.path.join(job, "remainder"), ["event_id"], n)
+    run_with_sink(totals.select("event_id", "word", "total"), sink, ckpt)
+
+
+def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str = "wordstream-in") -> None:
+    """Running word count over a topic's values, published as ``word->n`` messages.
+
+    The message sink here is a file table of the ``value`` column a Kafka
+    writer would publish (see :func:`runnel.sinks.kafka.stream_to_topic`).
+    """
+    from runnel.functions.binary import utf8_text
+    from runnel.functions.text import format_arrow_pair
+    from runnel.operators.tokenize import tokenize
+    from runnel.streaming.state import running_state
+    out, ckpt = _paths(job)
+    records = (_source(spark, source, "topic", "partition", "offset", "value").where(F.col("topic") == topic)
+               .dropDuplicates(["topic", "partition", "offset"]))
+    toks = tokenize(records.select("partition", "offset", utf8_text("value").alias("value")), "value",
+                    token="word")
+    counts = running_state(toks, ["word"], ["partition", "offset", "pos"], None, "value", "cnt")
+    run_to_files(counts.select(format_arrow_pair("word", "cnt").alias("value")), out, ckpt)
+
+
+def read_output(spark: SparkSession, job: str) -> DataFrame:
+    """The rows a restartable job has written so far."""
+    return spark.read.parquet(_paths(job)[0])
