@@ -17,6 +17,7 @@ State shapes:
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -34,9 +35,32 @@ def _fields(df: DataFrame, names: Sequence[str]) -> list[StructField]:
     return [df.schema[n] for n in names]
 
 
+def _quiet() -> None:
+    # Arrow-to-pandas conversion of a key's rows warns about a pandas change
+    # that does not affect these frames; printing it once per key is costly.
+    warnings.simplefilter("ignore", FutureWarning)
+
+
 def _sorted(pdfs, order: Sequence[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(list(order), kind="mergesort", ignore_index=True)
+    _quiet()
+    chunks = [p for p in pdfs if len(p)]
+    if not chunks:
+        return pd.DataFrame()
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) > 1:
+        columns = [pdf[c].to_numpy() for c in reversed(list(order))]
+        if any(c.dtype == object for c in columns):
+            return pdf.sort_values(list(order), kind="mergesort", ignore_index=True)
+        idx = np.lexsort(columns)
+        if (np.diff(idx) < 0).any():
+            pdf = pdf.take(idx).reset_index(drop=True)
+    return pdf
+
+
+def _frame(pdf: pd.DataFrame, cols: Sequence[str], extra: dict) -> pd.DataFrame:
+    data = {c: pdf[c].to_numpy() for c in cols}
+    data.update(extra)
+    return pd.DataFrame(data)
 
 
 def _values(pdf: pd.DataFrame, value: str | None) -> np.ndarray:
@@ -114,9 +138,7 @@ def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             totals = total + np.cumsum(filled)
             counts = n + np.cumsum(~np.isnan(v))
             state.update((int(totals[-1]), int(counts[-1])))
-        res = pdf[keys + order + carry].copy()
-        res[out] = totals.astype("int64")
-        yield res
+        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
 
     return df.select(*cols).groupBy(*keys).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
@@ -143,10 +165,9 @@ def count_trigger_state(df: DataFrame, keys: Sequence[str], order: Sequence[str]
         totals = total + np.cumsum(filled)
         state.update((int(k[-1]), int(totals[-1])))
         hit = k % n == 0
-        res = pdf.loc[hit, keys + order + carry].copy()
-        res["fire_no"] = (k[hit] // n).astype("int64")
-        res["total"] = totals[hit].astype("int64")
-        yield res
+        if hit.any():
+            yield _frame(pdf[hit], keys + order + carry,
+                         {"fire_no": (k[hit] // n).astype("int64"), "total": totals[hit].astype("int64")})
 
     return df.select(*cols).groupBy(*keys).applyInPandasWithState(
         update, out_schema, "seen long, total long", "append", GroupStateTimeout.NoTimeout)
@@ -178,17 +199,17 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
         gaps = np.empty(len(pdf), dtype=bool)
         gaps[0] = prev_t is None or t[0] - prev_t >= ttl_us
         gaps[1:] = (t[1:] - t[:-1]) >= ttl_us
-        totals = np.empty(len(pdf), dtype="int64")
-        running = 0 if gaps[0] else prev_total
-        for i in range(len(pdf)):
-            if i > 0 and gaps[i]:
-                running = 0
-            running += int(filled[i])
-            totals[i] = running
+        # Sum within segments: the running sum minus its value just before
+        # the segment's first row; rows before the first break continue the
+        # stored total.
+        cs = np.cumsum(filled)
+        starts = np.maximum.accumulate(np.where(gaps, np.arange(len(pdf)), 0))
+        totals = cs - (cs[starts] - filled[starts])
+        if not gaps[0]:
+            carried = ~np.maximum.accumulate(gaps)
+            totals = totals + np.where(carried, prev_total, 0)
         state.update((int(totals[-1]), int(t[-1])))
-        res = pdf[keys + order + carry].copy()
-        res[out] = totals
-        yield res
+        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
 
     return df.select(*cols).groupBy(*keys).applyInPandasWithState(
         update, out_schema, "total long, last_us long", "append", GroupStateTimeout.NoTimeout)
