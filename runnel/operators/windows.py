@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runnel.operators.prefix import Prefix, prefix_scan
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,7 +56,8 @@ def sliding(df: DataFrame, keys: Sequence[str], time: str, size: str, slide: str
 
 
 def session(df: DataFrame, keys: Sequence[str], time: str, gap: str | Column, aggs: dict[str, Column],
-            delay: str | None = None, start: str = "session_start", end: str = "session_end") -> DataFrame:
+            delay: str | None = None, start: str = "session_start", end: str = "session_end",
+            order: Sequence[str] | None = None, bucket: Column | None = None) -> DataFrame:
     """Aggregate per key and session.
 
     A record at ``t`` covers ``[t, t + gap)``; a session is a maximal union of
@@ -62,13 +65,50 @@ def session(df: DataFrame, keys: Sequence[str], time: str, gap: str | Column, ag
     previous one joins its session.  ``gap`` is an interval string such as
     ``"10 seconds"`` or a string Column chosen per record (dynamic gap); the
     session ends at the largest ``t + gap``.
+
+    Spark's session operator merges a key's records in one task.  For large
+    batch inputs pass ``bucket`` (a column rising with ``time``, see
+    :func:`runnel.operators.prefix.order_buckets`) and ``order`` (columns
+    that make ``time`` unique within a key): sessions are then found by
+    prefix scans that split hot keys (:func:`sessions_by_prefix`).
     """
+    if bucket is not None and not df.isStreaming:
+        return sessions_by_prefix(df, keys, time, gap, aggs, order or [], bucket, start, end)
     d = _watermarked(df, time, delay)
     grouped = d.groupBy(*keys, F.session_window(time, gap).alias("_w")).agg(
         *[agg.alias(name) for name, agg in aggs.items()])
     return _flatten(grouped, keys, "_w", start, end, list(aggs))
 
 
+def _gap_micros(gap: str | Column) -> Column:
+    interval = F.expr(f"INTERVAL {gap}") if isinstance(gap, str) else gap.cast("interval")
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + interval)
+
+
+def sessions_by_prefix(df: DataFrame, keys: Sequence[str], time: str, gap: str | Column,
+                       aggs: dict[str, Column], order: Sequence[str], bucket: Column,
+                       start: str = "session_start", end: str = "session_end") -> DataFrame:
+    """Sessions found with two prefix scans, so that a hot key is spread over many tasks.
+
+    A record opens a session when its time is later than every earlier
+    record's ``t + gap`` (the running maximum, excluding itself); the session
+    number is the running count of openings; a final grouping on (key,
+    session number), combined map-side, aggregates each session.  Equal to
+    :func:`session` for any gaps, constant or per record.
+    """
+    t = F.unix_micros(F.col(time))
+    d = df.withColumn("_t", t).withColumn("_e", t + _gap_micros(gap))
+    sort = [time, *order]
+    scanned = prefix_scan(d, keys, sort, {"_reach": Prefix("max", F.col("_e"), inclusive=False)}, bucket)
+    flagged = scanned.withColumn(
+        "_opens", F.when(F.col("_reach").isNull() | (F.col("_t") > F.col("_reach")), 1).otherwise(0))
+    numbered = prefix_scan(flagged, keys, sort, {"_sid": Prefix("sum", F.col("_opens"))}, bucket)
+    grouped = numbered.groupBy(*keys, "_sid").agg(
+        F.min("_t").alias("_start"), F.max("_e").alias("_end"), *[agg.alias(name) for name, agg in aggs.items()])
+    return grouped.select(*keys, F.timestamp_micros("_start").alias(start), F.timestamp_micros("_end").alias(end),
+                          *aggs.keys())
+
+
 def gap_when_contains(word: Column | str, needle: str, long_gap: str, short_gap: str) -> Column:
     """A per-record session gap: ``long_gap`` if ``word`` contains ``needle``, else ``short_gap``.
 

@@ -25,8 +25,18 @@ def lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """``socket_lines`` with re-read copies (same ``line_id``) dropped."""
-    return lines(spark, folder, *cols).dropDuplicates(["line_id"])
+    """``socket_lines`` with re-read copies (same ``line_id``) dropped.
+
+    Copies are identical rows, so a plain ``distinct`` over the read columns
+    (which include ``line_id``) drops them; it plans as a hash aggregate with a
+    map-side partial step, unlike ``dropDuplicates``, whose ``first()``
+    buffers for text columns force a sort-based aggregate.
+    """
+    return _distinct_by(lines(spark, folder, *cols), "line_id")
+
+
+def _distinct_by(df: DataFrame, key: str) -> DataFrame:
+    return df.distinct() if key in df.columns else df.dropDuplicates([key])
 
 
 def line_tokens(df: DataFrame, collapse: bool = True, token: str = "word") -> DataFrame:
@@ -46,8 +56,8 @@ def events(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def distinct_events(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """``word_events`` with redelivered copies (same ``event_id``) dropped."""
-    return events(spark, folder, *cols).dropDuplicates(["event_id"])
+    """``word_events`` with redelivered copies (same ``event_id``) dropped (see :func:`distinct_lines`)."""
+    return _distinct_by(events(spark, folder, *cols), "event_id")
 
 
 def event_id_buckets(raw_events: DataFrame) -> Column | None:

@@ -212,14 +212,22 @@ def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences per word and session closed by 10 seconds without the word."""
-    return session(_timed_tokens(spark, folder), ["word"], "received_at", SESSION_GAP, _count())
+    """Occurrences per word and session closed by 10 seconds without the word.
+
+    Large inputs find sessions with prefix scans split by time buckets, so a
+    hot word is spread over many tasks.
+    """
+    bucket = line_time_buckets(lines(spark, folder, "received_at"))
+    return session(_timed_tokens(spark, folder), ["word"], "received_at", SESSION_GAP, _count(),
+                   order=["line_id", "pos"], bucket=bucket)
 
 
 def dynamic_session_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per word and session; the gap is 5 s for words containing ``a``, else 1 s."""
+    bucket = line_time_buckets(lines(spark, folder, "received_at"))
     toks = _timed_tokens(spark, folder)
-    return session(toks, ["word"], "received_at", gap_when_contains("word", "a", LONG_GAP, SHORT_GAP), _count())
+    return session(toks, ["word"], "received_at", gap_when_contains("word", "a", LONG_GAP, SHORT_GAP), _count(),
+                   order=["line_id", "pos"], bucket=bucket)
 
 
 def window_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,15 +162,25 @@ def sliding_window(spark: SparkSession, folder: str) -> DataFrame:
     return sliding(_timed(spark, folder), ["word"], "event_time", WINDOW, SLIDE, weighted_counts())
 
 
+def _time_buckets(spark: SparkSession, folder: str):
+    return order_buckets(events(spark, folder, "event_time"), "event_time", EVENT_BUCKET_ROWS)
+
+
 def session_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Total weight and records per word and event-time session with a 10-second gap."""
-    return session(_timed(spark, folder), ["word"], "event_time", SESSION_GAP, weighted_counts())
+    """Total weight and records per word and event-time session with a 10-second gap.
+
+    Large inputs find sessions with prefix scans split by time buckets, so a
+    hot word is spread over many tasks.
+    """
+    return session(_timed(spark, folder), ["word"], "event_time", SESSION_GAP, weighted_counts(),
+                   order=["event_id"], bucket=_time_buckets(spark, folder))
 
 
 def session_dynamic_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per word whose gap is 5 s when the word contains ``a``, else 1 s."""
     gap = gap_when_contains("word", "a", LONG_GAP, SHORT_GAP)
-    return session(_timed(spark, folder), ["word"], "event_time", gap, weighted_counts())
+    return session(_timed(spark, folder), ["word"], "event_time", gap, weighted_counts(),
+                   order=["event_id"], bucket=_time_buckets(spark, folder))
 
 
 def window_reduce(spark: SparkSession, folder: str) -> DataFrame:

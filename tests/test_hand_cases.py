@@ -191,3 +191,20 @@ def test_formats(spark):
     row = df.select(format_paren_pair("w", "n"), format_arrow_pair("w", "n"), zone_minute_bucket("t"),
                     iso_utc_text("t"), utf8_text(F.encode(F.col("n").cast("string"), "UTF-8"))).first()
     assert tuple(row) == ("(a,3)", "a->3", "2024-01-02-00:00", "2024-01-01T16:00:30Z", "3")
+
+
+@pytest.mark.parametrize("dynamic", [False, True])
+def test_bucketed_sessions_equal_native_sessions(spark, dynamic):
+    import random
+    rnd = random.Random(3)
+    # Made-up skewed records: one word holds 40% of rows; null words and weights.
+    rows = []
+    for i in range(4000):
+        w = "hat" if rnd.random() < 0.4 else rnd.choice(["b", "ca", None, "dd"])
+        rows.append((i, w, ts(rnd.randint(0, 2000) / 2), rnd.choice([1, None, 2])))
+    df = spark.createDataFrame(rows, "id bigint, word string, t timestamp, cnt bigint")
+    aggs = {"total": F.coalesce(F.sum("cnt"), F.lit(0)), "records": F.count(F.lit(1))}
+    gap = gap_when_contains("word", "a", "5 seconds", "1 second") if dynamic else "10 seconds"
+    native = sorted(map(tuple, session(df, ["word"], "t", gap, aggs).collect()), key=str)
+    split = session(df, ["word"], "t", gap, aggs, order=["id"], bucket=F.floor(F.unix_seconds("t") / 37))
+    assert sorted(map(tuple, split.collect()), key=str) == native
