@@ -254,3 +254,44 @@ def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str
 def read_output(spark: SparkSession, job: str) -> DataFrame:
     """The rows a restartable job has written so far."""
     return spark.read.parquet(_paths(job)[0])
+
+
+# Time a line may arrive behind the latest seen and still count; also how long
+# a line id is remembered for dropping re-reads (at least the window size, so
+# a re-read is either dropped as a copy or dropped as late, never counted).
+LINE_DELAY = "30 seconds"
+
+
+def _timed_line_tokens(spark: SparkSession, source: str) -> DataFrame:
+    from runnel.operators.tokenize import tokenize
+    lines = (_source(spark, source, "line_id", "received_at", "value")
+             .withWatermark("received_at", LINE_DELAY)
+             .dropDuplicates(["line_id", "received_at"]))
+    return tokenize(lines, "value", token="word")
+
+
+def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: str = "tumbling") -> None:
+    """Word counts per window of receive time, each window written once when the watermark passes its end.
+
+    ``shape``: ``tumbling`` (10 s), ``sliding`` (10 s every 5 s), ``session``
+    (10 s gap), ``dynamic_session`` (5 s gap for words containing ``a``, else
+    1 s) or ``reduce`` (tumbling, folding unit pairs by addition).
+    """
+    from runnel.operators.windows import gap_when_contains, sliding, window_reduce
+    toks = _timed_line_tokens(spark, source)
+    count = {"cnt": F.count(F.lit(1))}
+    if shape == "tumbling":
+        res = tumbling(toks, ["word"], "received_at", WINDOW, count)
+    elif shape == "sliding":
+        res = sliding(toks, ["word"], "received_at", WINDOW, "5 seconds", count)
+    elif shape == "session":
+        res = session(toks, ["word"], "received_at", SESSION_GAP, count)
+    elif shape == "dynamic_session":
+        res = session(toks, ["word"], "received_at", gap_when_contains("word", "a", "5 seconds", "1 second"), count)
+    elif shape == "reduce":
+        res = window_reduce(toks.withColumn("one", F.lit(1).cast("long")), ["word"], "received_at", WINDOW,
+                            {"cnt": F.sum("one")})
+    else:
+        raise ValueError(f"unknown window shape {shape!r}")
+    out, ckpt = _paths(job)
+    run_to_files(res, out, ckpt)
