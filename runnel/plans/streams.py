@@ -295,3 +295,35 @@ def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: s
         raise ValueError(f"unknown window shape {shape!r}")
     out, ckpt = _paths(job)
     run_to_files(res, out, ckpt)
+
+
+def run_windowed_counts_to_buckets(spark: SparkSession, source: str, job: str,
+                                   zone: str = "Asia/Shanghai", pattern: str = "yyyy-MM-dd-HH:mm") -> None:
+    """10-second window counts written, as each window closes, into one folder per minute of its start."""
+    from runnel.sinks.files import with_time_bucket
+    counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
+    rows = with_time_bucket(counts, "window_start", zone, pattern).select("word", "window_start", "cnt", "bucket")
+    out, ckpt = _paths(job)
+    run_to_files(rows, out, ckpt, partition_by=["bucket"])
+
+
+def read_buckets(spark: SparkSession, job: str) -> DataFrame:
+    """The bucket folders written by :func:`run_windowed_counts_to_buckets`, the bucket from the folder name."""
+    from runnel.sinks.files import read_time_buckets
+    return read_time_buckets(spark, _paths(job)[0], "word string, window_start timestamp, cnt bigint")
+
+
+def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str) -> None:
+    """10-second window counts as messages, each written once when its window closes.
+
+    Key: the window start as ISO-8601 UTC text; value: ``word->cnt``; both
+    UTF-8.  The rows are those :func:`runnel.sinks.kafka.stream_to_topic`
+    publishes; here they go to a file table.
+    """
+    from runnel.functions.text import format_arrow_pair
+    from runnel.functions.time import iso_utc_text
+    from runnel.sinks.kafka import keyed_messages
+    counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
+    messages = keyed_messages(counts, iso_utc_text("window_start"), format_arrow_pair("word", "cnt"))
+    out, ckpt = _paths(job)
+    run_to_files(messages, out, ckpt)

@@ -15,7 +15,7 @@ USER_SCHEMA = "id int, name string"
 USERS_SHOWN = 2_000
 
 
-def users_from_records(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def users_from_records(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """Every user row as stored (``id, name``), typed by an explicit schema.
 
     With ``show=True`` the rows are also printed to the console.
