@@ -103,3 +103,15 @@ def test_resume_from_group_offsets(spark, odd_dir):
                    if (t, p) in latest and o >= latest[(t, p)][1])
     got = Counter(tuple(r) for r in topics.resume_from_group_offsets(spark, odd_dir).collect())
     assert got == want
+
+
+def test_approx_word_totals_error_bound(spark, mid_dir):
+    from runnel.plans import words
+    rows = pq.read_table(f"{mid_dir}/word_events.parquet", columns=["event_id", "word"]).to_pylist()
+    distinct = {r["event_id"]: r["word"] for r in rows}
+    exact = Counter(distinct.values())
+    n = len(distinct)
+    est = {r["word"]: r["est"] for r in words.approx_word_totals(spark, mid_dir).collect()}
+    assert set(est) == set(exact)
+    assert all(est[w] >= c for w, c in exact.items())
+    assert sum(est[w] <= c + 0.001 * n for w, c in exact.items()) >= 0.99 * len(exact)
