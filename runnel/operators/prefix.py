@@ -94,18 +94,24 @@ def encode_keys(df: DataFrame, keys: Sequence[str], prefix: str = "_k") -> tuple
 def order_buckets(df: DataFrame, column: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> Column | None:
     """A bucket expression over ``column`` that rises with it, or ``None`` when not needed.
 
-    Runs one small aggregate (min, max and count of one column) to size the
-    buckets so that each holds about ``target_rows`` rows; with fewer rows than
-    that in total, ``None`` selects the single-window plan.  ``column`` may be a
+    Counts the rows, and for inputs above ``target_rows`` also takes the
+    column's min and max, to size the buckets so that each holds about
+    ``target_rows`` rows; with fewer rows than that in total, ``None`` selects
+    the single-window plan.  ``column`` may be a
     number or a timestamp.  Nulls go to bucket -1, before all others, as they
     sort first.
     """
     dtype = df.schema[column].dataType
     num = F.unix_micros(F.col(column)) if isinstance(dtype, T.TimestampType) else F.col(column)
-    row = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] <= target_rows or row["lo"] is None:
+    # Counting first is cheap (Parquet answers it from file footers); only
+    # inputs big enough to split pay for the min/max scan.
+    n = df.count()
+    if n <= target_rows:
         return None
-    buckets = math.ceil(row["n"] / target_rows)
+    row = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    buckets = math.ceil(n / target_rows)
     width = max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
     return F.coalesce(F.floor((num - F.lit(int(row["lo"]))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 

@@ -208,3 +208,31 @@ def test_bucketed_sessions_equal_native_sessions(spark, dynamic):
     native = sorted(map(tuple, session(df, ["word"], "t", gap, aggs).collect()), key=str)
     split = session(df, ["word"], "t", gap, aggs, order=["id"], bucket=F.floor(F.unix_seconds("t") / 37))
     assert sorted(map(tuple, split.collect()), key=str) == native
+
+
+def test_console_shows_batch_rows(spark, capsys):
+    from runnel.sinks.console import write_console
+    write_console(spark.createDataFrame([("a", 3)], "word string, cnt bigint"))
+    assert "|a   |3  |" in capsys.readouterr().out
+
+
+def test_counter_resumes_without_gap_or_repeat(spark):
+    import os
+    import tempfile
+    import time
+
+    from runnel.sources.counter import counter_stream
+    root = tempfile.mkdtemp(prefix="counter-")
+    for _ in range(2):
+        query = (counter_stream(spark, lanes=2, per_lane_per_second=5).writeStream.format("parquet")
+                 .option("path", os.path.join(root, "out")).option("checkpointLocation", os.path.join(root, "ck"))
+                 .trigger(processingTime="1 second").start())
+        time.sleep(4)
+        query.stop()
+    rows = spark.read.parquet(os.path.join(root, "out")).collect()
+    by_lane = {}
+    for r in rows:
+        by_lane.setdefault(r["lane"], []).append(r["counter"])
+    assert set(by_lane) == {0, 1}
+    for counters in by_lane.values():
+        assert sorted(counters) == list(range(len(counters)))
