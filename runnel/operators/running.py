@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,8 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     The fold starts from the first non-null value and is null until there is
     one.  ``reducer`` is ``"max"``, ``"min"`` or ``"sum"``; these combine across
-    buckets, which keeps hot keys parallel.  For other functions use
-    :func:`running_reduce_with`.
+    buckets, which keeps hot keys parallel.  For other associative functions
+    use :func:`running_reduce_with`.
     """
     if reducer not in _REDUCERS:
         raise ValueError(f"reducer must be one of {sorted(_REDUCERS)}")
@@ -147,3 +148,63 @@ def running_sum_ttl(df: DataFrame, keys: Sequence[str], time: str, order: Sequen
     seg = prefix_scan(flagged, keys, order, {"_seg": Prefix("sum", F.col("_starts"))}, bucket).drop("_starts")
     res = running_sum(seg, list(keys) + ["_seg"], order, value, out, 0, bucket)
     return res.drop("_seg")
+
+
+def running_reduce_with(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                        fn, out: str = "reduced", bucket: Column | None = None,
+                        value_type: str = "bigint") -> DataFrame:
+    """Running fold of ``value`` with a Python two-argument function ``fn``, per key in ``order``.
+
+    ``fn`` must be associative (``fn(fn(a, b), c) == fn(a, fn(b, c))``), as a
+    reduce function over a stream is: that is what lets a hot key be folded in
+    pieces.  Null values are skipped; the fold starts from the first non-null
+    value and is null until there is one.  Steps:
+
+    1. per ``(key, bucket)``, fold each bucket's rows in order (one pandas
+       group per bucket, so a group holds one bucket, never a whole hot key);
+    2. per key, fold the bucket results in bucket order to get, for each
+       bucket, the fold of everything before it (one row per bucket);
+    3. join that back and apply ``fn(before, local)`` to each row, batched
+       through Arrow.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn("_bucket", bucket if bucket is not None else F.lit(0).cast("long"))
+    part = keys + ["_bucket"]
+
+    def fold(series: pd.Series) -> list:
+        acc, outv = None, []
+        for x in series:
+            if x is not None and not (isinstance(x, float) and pd.isna(x)):
+                acc = x if acc is None else fn(acc, x)
+            outv.append(acc)
+        return outv
+
+    local_schema = f"{', '.join(f'`{c}` {t}' for c, t in d.dtypes)}, `_local` {value_type}"
+
+    def local_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort", ignore_index=True)
+        pdf["_local"] = pd.Series(fold(pdf[value].astype(object).where(pdf[value].notna(), None)), dtype=object)
+        return pdf
+
+    local = d.groupBy(*part).applyInPandas(local_fold, local_schema)
+    last = local.groupBy(*part).agg(F.max_by("_local", F.struct(*order)).alias("_last"))
+    key_types = ", ".join(f"`{c}` {t}" for c, t in last.dtypes if c in keys)
+
+    def bucket_prefix(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bucket", ignore_index=True)
+        done = fold(pdf["_last"].astype(object).where(pdf["_last"].notna(), None))
+        pdf["_before"] = pd.Series([None] + done[:-1], dtype=object)
+        return pdf[keys + ["_bucket", "_before"]]
+
+    before = last.groupBy(*keys).applyInPandas(
+        bucket_prefix, f"{key_types}, `_bucket` bigint, `_before` {value_type}")
+
+    @F.pandas_udf(value_type)
+    def combine(prev: pd.Series, cur: pd.Series) -> pd.Series:
+        res = [c if p is None or pd.isna(p) else (p if c is None or pd.isna(c) else fn(p, c))
+               for p, c in zip(prev.astype(object), cur.astype(object))]
+        return pd.Series(res, dtype=object)
+
+    joined = local.join(before, on=[local[k].eqNullSafe(before[k]) for k in part], how="inner")
+    return joined.select(*[local[c] for c in df.columns],
+                         combine(F.col("_before"), F.col("_local")).alias(out))

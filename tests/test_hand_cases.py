@@ -236,3 +236,25 @@ def test_counter_resumes_without_gap_or_repeat(spark):
     assert set(by_lane) == {0, 1}
     for counters in by_lane.values():
         assert sorted(counters) == list(range(len(counters)))
+
+
+def test_running_reduce_with_python_function(spark):
+    import random
+
+    from runnel.operators.running import running_reduce_with
+    rnd = random.Random(11)
+    # Made-up skewed records with null keys and null values.
+    rows = [(i, "hot" if rnd.random() < 0.4 else rnd.choice(["x", None, "y"]),
+             None if rnd.random() < 0.1 else rnd.randint(-5, 9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id bigint, k string, v bigint")
+
+    # Associative folds: the largest value, and the latest value (order matters).
+    for fn in (max, lambda a, b: b):
+        want, acc = {}, {}
+        for i, k, v in rows:
+            if v is not None:
+                acc[k] = v if acc.get(k) is None else fn(acc[k], v)
+            want[i] = acc.get(k)
+        for bucket in (None, F.floor(F.col("id") / 37)):
+            res = running_reduce_with(df, ["k"], ["id"], "v", fn, "r", bucket)
+            assert {r["id"]: r["r"] for r in res.collect()} == want
