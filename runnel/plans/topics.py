@@ -153,7 +153,7 @@ def topic_utf8_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~passed, F.col("key")).alias("key"), F.when(~passed, F.col("value")).alias("value"),
         F.when(~passed, F.col("reason")).alias("reason"),
         F.when(passed, "passed").otherwise("quarantined").alias("status"))
-    d.repartition("status").write.partitionBy("status").parquet(out)
+    d.write.partitionBy("status").parquet(out)
     return spark.read.parquet(f"{out}/status=quarantined").select(
         "topic", "partition", "offset", "key", "value", "reason")
 

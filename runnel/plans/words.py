@@ -215,7 +215,7 @@ def word_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out = new_job_folder(spark, "word-events-split")
     d = distinct_events(spark, folder, *COLUMNS).withColumn("reason", quarantine_reasons())
     d = d.withColumn("status", F.when(F.col("reason") == "", "passed").otherwise("quarantined"))
-    d.repartition("status").write.partitionBy("status").parquet(out)
+    d.write.partitionBy("status").parquet(out)
     return spark.read.parquet(f"{out}/status=quarantined").select("event_id", "reason")
 
 

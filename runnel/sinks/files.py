@@ -54,15 +54,21 @@ def with_time_bucket(df: DataFrame, time: str | Column, zone: str = "Asia/Shangh
 
 
 def write_time_buckets(df: DataFrame, path: str, bucket: str = "bucket", mode: str = "errorifexists",
-                       max_records_per_file: int | None = None) -> None:
+                       max_records_per_file: int | None = None, spread_by: list[str] | None = None) -> None:
     """Write one folder per bucket value (``bucket=<name>``), Parquet inside.
 
     Characters not allowed in folder names (such as ``:``) are escaped and
     decoded again on read.  ``max_records_per_file`` rolls to a new part file
-    after that many rows.  Rows are clustered by bucket first so that each task
-    writes few folders.
+    after that many rows.  By default each task writes its own rows into the
+    folders they belong to (the writer sorts a task's rows by folder), so no
+    shuffle is added and a busy bucket never lands in one task.  With
+    ``spread_by`` (columns ordering rows within a bucket, such as the time)
+    rows are first range-partitioned on the bucket and those columns, which
+    gives fewer files per folder at the price of a sampling pass and a shuffle.
     """
-    writer = df.repartition(bucket).write.mode(_mode(mode)).partitionBy(bucket)
+    if spread_by:
+        df = df.repartitionByRange(bucket, *spread_by)
+    writer = df.write.mode(_mode(mode)).partitionBy(bucket)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
