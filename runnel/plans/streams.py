@@ -9,16 +9,28 @@ the sink's content read back as a table.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.operators.windows import session, tumbling, weighted_counts
+from runnel.functions.binary import utf8_text
+from runnel.functions.text import format_arrow_pair
+from runnel.functions.time import iso_utc_text
+from runnel.operators.tokenize import tokenize
+from runnel.operators.windows import (gap_when_contains, session, sliding, tumbling, weighted_counts,
+                                      window_reduce)
 from runnel.session import new_job_folder
+from runnel.sinks.files import read_time_buckets, with_time_bucket
+from runnel.sinks.kafka import keyed_messages
 from runnel.sources.lines import stream_lines
 from runnel.sources.tables import stream_table
-from runnel.streaming.jobs import changed_word_totals
-from runnel.streaming.runner import latest_per_key, run_batches_to_table, run_to_files
+from runnel.streaming.jobs import (changed_word_totals, count_trigger_word_count_stream,
+                                   running_word_counts_stream, stream_tokens, ttl_word_count_stream)
+from runnel.streaming.runner import (full_batch_release_sink, latest_per_key, run_batches_to_table,
+                                     run_to_files, run_with_sink)
+from runnel.streaming.state import count_trigger_state, running_state
+from runnel.streaming.windows import split_outputs, wall_clock_windows, windows_with_late_rows
 
 WINDOW, SESSION_GAP = "10 seconds", "10 seconds"
 # How far event time may run behind the latest seen before a window is final.
@@ -99,7 +111,6 @@ def late_rows_side_output(spark: SparkSession, stream_folder: str) -> DataFrame:
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(stream_folder)
                .select("event_id", "word", "cnt", "event_time").where(F.col("event_time").isNotNull())
                .withWatermark("event_time", LATE_DELAY).dropDuplicatesWithinWatermark(["event_id"]))
-    from runnel.streaming.windows import split_outputs, windows_with_late_rows
     rows = windows_with_late_rows(records, ["word"], "event_time", 10, "event_id", "cnt", LATE_CHECK_MS)
     out = os.path.join(job, "rows")
     run_to_files(rows, out, os.path.join(job, "checkpoint"), partition_by=["kind"], timers=True)
@@ -122,10 +133,6 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
     every window is still emitted when its end passes on the clock.  The query
     is stopped once no window is left open.
     """
-    import time as _time
-
-    from runnel.streaming.jobs import stream_tokens
-    from runnel.streaming.windows import split_outputs, wall_clock_windows
 
     job = new_job_folder(spark, "wall-clock")
     lines = stream_table(spark, folder, "socket_lines").select("line_id", "value")
@@ -135,9 +142,9 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
              .option("checkpointLocation", os.path.join(job, "checkpoint"))
              .trigger(processingTime="1 second").start())
     try:
-        deadline = _time.time() + IDLE_WAIT_SECONDS
-        while _time.time() < deadline:
-            _time.sleep(1)
+        deadline = time.time() + IDLE_WAIT_SECONDS
+        while time.time() < deadline:
+            time.sleep(1)
             progress = query.recentProgress
             consumed = sum(p["numInputRows"] for p in progress)
             windows_open = [op["numRowsTotal"] for op in (progress[-1]["stateOperators"] if progress else [])
@@ -173,7 +180,6 @@ def _paths(job: str) -> tuple[str, str]:
 def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str = "value",
                            collapse: bool = True) -> None:
     """Running ``(word, cnt)`` per token occurrence of a line stream, in keyed state of shape ``kind``."""
-    from runnel.streaming.jobs import running_word_counts_stream
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     run_to_files(running_word_counts_stream(lines, kind, collapse), out, ckpt)
@@ -181,7 +187,6 @@ def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str
 
 def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds: float = 5.0) -> None:
     """Running count per word whose state expires after ``ttl_seconds`` without the word."""
-    from runnel.streaming.jobs import ttl_word_count_stream
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     run_to_files(ttl_word_count_stream(lines, ttl_seconds), out, ckpt)
@@ -189,7 +194,6 @@ def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds:
 
 def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
     """At every ``n``-th occurrence of a word, its count so far."""
-    from runnel.streaming.jobs import count_trigger_word_count_stream
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     run_to_files(count_trigger_word_count_stream(lines, n), out, ckpt)
@@ -197,8 +201,6 @@ def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n:
 
 def run_buffered_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
     """Running word counts released in global groups of exactly ``n``; the remainder is kept by the job."""
-    from runnel.streaming.jobs import running_word_counts_stream
-    from runnel.streaming.runner import full_batch_release_sink, run_with_sink
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     sink = full_batch_release_sink(out, os.path.join(job, "remainder"), ["received_at", "line_id", "pos"], n)
@@ -214,7 +216,6 @@ def run_changed_word_totals(spark: SparkSession, source: str, job: str) -> None:
 
 def run_event_count_trigger(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
     """Count-triggered totals per word over a stream of word records (order: ``event_id``)."""
-    from runnel.streaming.state import count_trigger_state
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
     fired = count_trigger_state(records, ["word"], ["event_id"], "cnt", n)
@@ -223,8 +224,6 @@ def run_event_count_trigger(spark: SparkSession, source: str, job: str, n: int =
 
 def run_event_full_batches(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
     """Running totals per word released in global groups of ``n`` in ``event_id`` order."""
-    from runnel.streaming.runner import full_batch_release_sink, run_with_sink
-    from runnel.streaming.state import running_state
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
     totals = running_state(records, ["word"], ["event_id"], "cnt", "value", "total")
@@ -238,10 +237,6 @@ def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str
     The message sink here is a file table of the ``value`` column a Kafka
     writer would publish (see :func:`runnel.sinks.kafka.stream_to_topic`).
     """
-    from runnel.functions.binary import utf8_text
-    from runnel.functions.text import format_arrow_pair
-    from runnel.operators.tokenize import tokenize
-    from runnel.streaming.state import running_state
     out, ckpt = _paths(job)
     records = (_source(spark, source, "topic", "partition", "offset", "value").where(F.col("topic") == topic)
                .dropDuplicates(["topic", "partition", "offset"]))
@@ -263,7 +258,6 @@ LINE_DELAY = "30 seconds"
 
 
 def _timed_line_tokens(spark: SparkSession, source: str) -> DataFrame:
-    from runnel.operators.tokenize import tokenize
     lines = (_source(spark, source, "line_id", "received_at", "value")
              .withWatermark("received_at", LINE_DELAY)
              .dropDuplicates(["line_id", "received_at"]))
@@ -277,7 +271,6 @@ def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: s
     (10 s gap), ``dynamic_session`` (5 s gap for words containing ``a``, else
     1 s) or ``reduce`` (tumbling, folding unit pairs by addition).
     """
-    from runnel.operators.windows import gap_when_contains, sliding, window_reduce
     toks = _timed_line_tokens(spark, source)
     count = {"cnt": F.count(F.lit(1))}
     if shape == "tumbling":
@@ -300,7 +293,6 @@ def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: s
 def run_windowed_counts_to_buckets(spark: SparkSession, source: str, job: str,
                                    zone: str = "Asia/Shanghai", pattern: str = "yyyy-MM-dd-HH:mm") -> None:
     """10-second window counts written, as each window closes, into one folder per minute of its start."""
-    from runnel.sinks.files import with_time_bucket
     counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
     rows = with_time_bucket(counts, "window_start", zone, pattern).select("word", "window_start", "cnt", "bucket")
     out, ckpt = _paths(job)
@@ -309,7 +301,6 @@ def run_windowed_counts_to_buckets(spark: SparkSession, source: str, job: str,
 
 def read_buckets(spark: SparkSession, job: str) -> DataFrame:
     """The bucket folders written by :func:`run_windowed_counts_to_buckets`, the bucket from the folder name."""
-    from runnel.sinks.files import read_time_buckets
     return read_time_buckets(spark, _paths(job)[0], "word string, window_start timestamp, cnt bigint")
 
 
@@ -320,9 +311,6 @@ def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str)
     UTF-8.  The rows are those :func:`runnel.sinks.kafka.stream_to_topic`
     publishes; here they go to a file table.
     """
-    from runnel.functions.text import format_arrow_pair
-    from runnel.functions.time import iso_utc_text
-    from runnel.sinks.kafka import keyed_messages
     counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
     messages = keyed_messages(counts, iso_utc_text("window_start"), format_arrow_pair("word", "cnt"))
     out, ckpt = _paths(job)
