@@ -315,3 +315,25 @@ def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str)
     messages = keyed_messages(counts, iso_utc_text("window_start"), format_arrow_pair("word", "cnt"))
     out, ckpt = _paths(job)
     run_to_files(messages, out, ckpt)
+
+
+def run_event_time_windows(spark: SparkSession, source: str, job: str, shape: str = "tumbling",
+                           delay: str = WATERMARK_DELAY) -> None:
+    """Event-time totals per word over arriving record files, each window written once the watermark passes it.
+
+    The watermark trails the largest ``event_time`` seen by ``delay``; a record
+    whose window (or session) has already been written is dropped.
+    ``shape``: ``tumbling`` (10 s) or ``session`` (10 s gap).
+    """
+    records = (_source(spark, source, "event_id", "word", "cnt", "event_time")
+               .where(F.col("event_time").isNotNull())
+               .withWatermark("event_time", delay)
+               .dropDuplicatesWithinWatermark(["event_id"]))
+    if shape == "tumbling":
+        res = tumbling(records, ["word"], "event_time", WINDOW, weighted_counts())
+    elif shape == "session":
+        res = session(records, ["word"], "event_time", SESSION_GAP, weighted_counts())
+    else:
+        raise ValueError(f"unknown window shape {shape!r}")
+    out, ckpt = _paths(job)
+    run_to_files(res, out, ckpt)
