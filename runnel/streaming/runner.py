@@ -77,7 +77,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values:
 
 
 def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str], n: int = 3,
-                            batch_no: str = "batch_no"):
+                            batch_no: str = "batch_no", bucket_rows: int = 2_000_000):
     """A ``foreachBatch`` function releasing rows in global groups of exactly ``n``.
 
     Rows not yet forming a full group are kept as a table under
@@ -85,11 +85,13 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
     next group number, and taken up by the next micro-batch.  Each micro-batch
     overwrites only its own folders, so one replayed after a failure releases
     the same rows again instead of new ones, and no row is released twice.
-    The numbering is one ordered pass over the micro-batch and the remainder.
+    The rows are numbered with the bucketed prefix count of
+    :mod:`runnel.operators.prefix` (buckets of the first order column, sized
+    to the micro-batch), so a large micro-batch is not numbered in one task.
     """
     import os
 
-    from pyspark.sql import Window
+    from runnel.operators.prefix import Prefix, order_buckets, prefix_scan
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -106,8 +108,10 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
             except Exception as exc:  # the previous batch left no remainder folder
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
-        rows = batch if pending is None else pending.unionByName(batch)
-        numbered = rows.withColumn("_k", F.row_number().over(Window.orderBy(*order)) - 1).cache()
+        rows = (batch if pending is None else pending.unionByName(batch)).cache()
+        bucket = order_buckets(rows, order[0], bucket_rows)
+        numbered = prefix_scan(rows, [], order, {"_k": Prefix("count", F.lit(1))}, bucket)
+        numbered = numbered.withColumn("_k", F.col("_k") - 1).cache()
         total = numbered.count()
         full = total // n * n
         released = numbered.where(F.col("_k") < full).withColumn(
@@ -118,6 +122,7 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
         spark.createDataFrame([(first_no + full // n,)], "next_batch long").write.mode("overwrite").parquet(
             here + "-next")
         numbered.unpersist()
+        rows.unpersist()
 
     return sink
 

@@ -137,3 +137,19 @@ def test_keyed_full_batches_stream(spark):
     batch = emit_full_batches(spark.createDataFrame(first + second, schema), ["seq"], 3, ["word"])
     want = sorted((r["word"], r["batch_no"], r["seq"], r["total"]) for r in batch.collect())
     assert got == want
+
+
+def test_release_sink_with_small_buckets(spark):
+    # The same global release, with buckets forced small so that micro-batches are split.
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, out, rest, ckpt = (os.path.join(root, p) for p in ("in", "out", "rest", "ckpt"))
+    schema = _frame(spark, FIRST).schema
+    sink = full_batch_release_sink(out, rest, LINE_ORDER, 3, bucket_rows=2)
+    for rows in [FIRST, SECOND]:
+        _frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        run_with_sink(jobs.running_word_counts_stream(stream), sink, ckpt, timeout=300)
+    got = sorted((r["batch_no"], r["word"], r["cnt"]) for r in spark.read.parquet(out).collect())
+    counts = _batch_counts(spark).orderBy(*LINE_ORDER).collect()
+    want = [(i // 3, r["word"], r["cnt"]) for i, r in enumerate(counts[: len(counts) // 3 * 3])]
+    assert got == sorted(want)
