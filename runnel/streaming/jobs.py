@@ -17,24 +17,32 @@ from runnel.streaming.state import count_trigger_state, expiring_count_state, ru
 LINE_ORDER = ["received_at", "line_id", "pos"]
 
 
-def stream_tokens(lines: DataFrame, collapse: bool = True) -> DataFrame:
+def stream_tokens(lines: DataFrame, collapse: bool = True, dedup_within: str | None = None) -> DataFrame:
     """Tokens of a line stream; re-read copies of a line (same ``line_id``) dropped.
 
-    De-duplication on a stream keeps the ids seen so far in state; with a
-    watermark on ``received_at`` that state would be bounded, here the id
-    alone decides.
+    By default the stream remembers every ``line_id`` it has seen, so a copy is
+    dropped however late it comes, and that state grows with the stream.  With
+    ``dedup_within`` (such as ``"10 minutes"``) a watermark on ``received_at``
+    lets ids expire: state stays bounded, copies within that delay are still
+    dropped, and lines arriving more than the delay behind the newest one are
+    dropped as late.
     """
-    return tokenize(lines.dropDuplicates(["line_id"]), "value", collapse=collapse, token="word")
+    if dedup_within is None:
+        unique = lines.dropDuplicates(["line_id"])
+    else:
+        unique = lines.withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["line_id"])
+    return tokenize(unique, "value", collapse=collapse, token="word")
 
 
-def changed_word_totals(lines: DataFrame, collapse: bool = True) -> DataFrame:
+def changed_word_totals(lines: DataFrame, collapse: bool = True, dedup_within: str | None = None) -> DataFrame:
     """Per-word totals of a line stream; in update mode each micro-batch emits the changed ones."""
-    return stream_tokens(lines, collapse).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return stream_tokens(lines, collapse, dedup_within).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def running_word_counts_stream(lines: DataFrame, kind: str = "value", collapse: bool = True) -> DataFrame:
+def running_word_counts_stream(lines: DataFrame, kind: str = "value", collapse: bool = True,
+                               dedup_within: str | None = None) -> DataFrame:
     """One ``(word, cnt)`` per token occurrence, kept in keyed state of shape ``kind``."""
-    toks = stream_tokens(lines, collapse)
+    toks = stream_tokens(lines, collapse, dedup_within)
     return running_state(toks, ["word"], LINE_ORDER, None, kind, "cnt")
 
 

@@ -23,9 +23,14 @@ FIRST = [(1, 0.0, "a b a"), (2, 1.0, "b  a"), (3, 1.0, " a"), (4, 2.0, "   "), (
 SECOND = [(2, 1.0, "b  a"), (6, 4.0, "a a a"), (7, 9.5, "b a"), (8, 20.0, "a")]
 
 
+# Times are seconds after this instant (2026-05-04 00:00 UTC); watermarks start
+# at the epoch, so test times must lie well after it.
+BASE = 1_777_852_800
+
+
 def _frame(spark, rows):
     return spark.createDataFrame(
-        [(i, dt.datetime.fromtimestamp(t, dt.timezone.utc), v) for i, t, v in rows], SCHEMA)
+        [(i, dt.datetime.fromtimestamp(BASE + t, dt.timezone.utc), v) for i, t, v in rows], SCHEMA)
 
 
 def _replay(spark, build, out_fmt="files"):
@@ -153,3 +158,11 @@ def test_release_sink_with_small_buckets(spark):
     counts = _batch_counts(spark).orderBy(*LINE_ORDER).collect()
     want = [(i // 3, r["word"], r["cnt"]) for i, r in enumerate(counts[: len(counts) // 3 * 3])]
     assert got == sorted(want)
+
+
+def test_bounded_dedup_gives_same_counts_for_timely_copies(spark):
+    # The copy of line 2 arrives well within the delay, so bounded de-duplication drops it too.
+    out = _replay(spark, lambda s: jobs.running_word_counts_stream(s, "value", dedup_within="1 minute"))
+    got = Counter((r["word"], r["cnt"]) for r in spark.read.parquet(out).collect())
+    want = Counter((r["word"], r["cnt"]) for r in _batch_counts(spark).collect())
+    assert got == want
