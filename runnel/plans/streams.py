@@ -108,9 +108,12 @@ def late_rows_side_output(spark: SparkSession, stream_folder: str) -> DataFrame:
     """
     job = new_job_folder(spark, "late-rows")
     schema = spark.read.parquet(stream_folder).schema
+    # Copies are dropped before the watermark is defined: a watermarked
+    # de-duplication would itself discard late records before they could be
+    # routed to the side output.  The id state then grows with the stream.
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(stream_folder)
                .select("event_id", "word", "cnt", "event_time").where(F.col("event_time").isNotNull())
-               .withWatermark("event_time", LATE_DELAY).dropDuplicatesWithinWatermark(["event_id"]))
+               .dropDuplicates(["event_id"]).withWatermark("event_time", LATE_DELAY))
     rows = windows_with_late_rows(records, ["word"], "event_time", 10, "event_id", "cnt", LATE_CHECK_MS)
     out = os.path.join(job, "rows")
     run_to_files(rows, out, os.path.join(job, "checkpoint"), partition_by=["kind"], timers=True)
@@ -325,10 +328,13 @@ def run_event_time_windows(spark: SparkSession, source: str, job: str, shape: st
     whose window (or session) has already been written is dropped.
     ``shape``: ``tumbling`` (10 s) or ``session`` (10 s gap).
     """
+    # Copies are dropped before the watermark is defined, so that only the
+    # window operator decides what is late: a record is dropped only when its
+    # window has been written.
     records = (_source(spark, source, "event_id", "word", "cnt", "event_time")
                .where(F.col("event_time").isNotNull())
-               .withWatermark("event_time", delay)
-               .dropDuplicatesWithinWatermark(["event_id"]))
+               .dropDuplicates(["event_id"])
+               .withWatermark("event_time", delay))
     if shape == "tumbling":
         res = tumbling(records, ["word"], "event_time", WINDOW, weighted_counts())
     elif shape == "session":
