@@ -247,6 +247,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
                             *[_whole(spec.kind, F.col(f"_w_{name}")).over(all_buckets).alias(name)
                               for name, spec in key_totals.items()])
     joined = local.join(offsets, on=part, how="inner")
-    combined = joined.select(*joined.columns, *[_combine(spec.kind, F.col(f"_e_{name}"), F.col(f"_l_{name}")).alias(name)
-                                                for name, spec in outputs.items()])
+    combined = joined.select(*joined.columns,
+                             *[_combine(spec.kind, F.col(f"_e_{name}"), F.col(f"_l_{name}")).alias(name)
+                               for name, spec in outputs.items()])
     return restore(combined, [*outputs, *key_totals])

@@ -130,17 +130,19 @@ def test_keyed_full_batches_stream(spark):
     from runnel.streaming.state import full_batches_state
     root = tempfile.mkdtemp(prefix="stream-test-")
     src, out, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
-    schema = "seq bigint, word string, total bigint"
-    # Made-up running totals arriving in two files.
-    first = [(1, "a", 1), (2, "b", 1), (3, "a", 2), (4, "a", 3), (5, "b", 2)]
-    second = [(6, "a", 4), (7, "b", 3), (8, "a", 5), (9, "a", 6), (10, "b", 4)]
+    schema = "seq bigint, word string, total bigint, at timestamp"
+    # Made-up running totals arriving in two files; a timestamp rides along in the kept remainder.
+    first = [(i, w, t, dt.datetime.fromtimestamp(BASE + i, dt.timezone.utc)) for i, w, t in
+             [(1, "a", 1), (2, "b", 1), (3, "a", 2), (4, "a", 3), (5, "b", 2)]]
+    second = [(i, w, t, dt.datetime.fromtimestamp(BASE + i, dt.timezone.utc)) for i, w, t in
+              [(6, "a", 4), (7, "b", 3), (8, "a", 5), (9, "a", 6), (10, "b", 4)]]
     for rows in (first, second):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
         run_to_files(full_batches_state(stream, ["seq"], 3, keys=["word"]), out, ckpt, timeout=300)
-    got = sorted((r["word"], r["batch_no"], r["seq"], r["total"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["word"], r["batch_no"], r["seq"], r["total"], r["at"]) for r in spark.read.parquet(out).collect())
     batch = emit_full_batches(spark.createDataFrame(first + second, schema), ["seq"], 3, ["word"])
-    want = sorted((r["word"], r["batch_no"], r["seq"], r["total"]) for r in batch.collect())
+    want = sorted((r["word"], r["batch_no"], r["seq"], r["total"], r["at"]) for r in batch.collect())
     assert got == want
 
 
