@@ -258,3 +258,30 @@ def test_running_reduce_with_python_function(spark):
         for bucket in (None, F.floor(F.col("id") / 37)):
             res = running_reduce_with(df, ["k"], ["id"], "v", fn, "r", bucket)
             assert {r["id"]: r["r"] for r in res.collect()} == want
+
+
+def test_file_sinks_refuse_or_replace_existing_folders(spark):
+    import os
+    import tempfile
+
+    from pyspark.errors import AnalysisException
+
+    from runnel.sinks.files import read_csv, write_csv, write_text
+    root = tempfile.mkdtemp(prefix="sinks-")
+    first = spark.createDataFrame([("(a,1)",), ("(a,2)",)], "value string")
+    second = spark.createDataFrame([("(b,1)",)], "value string")
+    text = os.path.join(root, "text")
+    write_text(first, text)
+    with pytest.raises(AnalysisException):
+        write_text(second, text)
+    write_text(second, text, mode="overwrite")
+    assert [r[0] for r in spark.read.text(text).collect()] == ["(b,1)"]
+    with pytest.raises(ValueError):
+        write_text(second, text, mode="append")
+    csv = os.path.join(root, "csv")
+    pairs = spark.createDataFrame([("a,b", 1), ("", 2), ('q"t', 3)], "word string, cnt bigint")
+    write_csv(pairs, csv)
+    with pytest.raises(AnalysisException):
+        write_csv(pairs, csv)
+    assert sorted(map(tuple, read_csv(spark, csv, "word string, cnt bigint").collect())) == [
+        ("", 2), ("a,b", 1), ('q"t', 3)]
