@@ -175,13 +175,21 @@ def count_trigger_state(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],
                          ttl_seconds: float, value: str | None = None, out: str = "cnt",
-                         carry: Sequence[str] = ()) -> DataFrame:
+                         carry: Sequence[str] = (), clock: str = "event") -> DataFrame:
     """Running total per key whose state expires ``ttl_seconds`` after the key's last record.
 
-    Time is the ``time`` column (a record's own time), so the result does not
-    depend on when the stream runs: a record ``ttl`` or more after the key's
-    previous record starts from zero.  Expired state is never returned.
+    With ``clock="event"`` time is the ``time`` column (a record's own time),
+    so the result does not depend on when the stream runs: a record ``ttl`` or
+    more after the key's previous record starts from zero.  With
+    ``clock="processing"`` the state expires after ``ttl`` of wall-clock time
+    without a record for the key (checked when the key's next records arrive,
+    and a processing-time timer removes idle state).  Expired state is never
+    returned.
     """
+    if clock == "processing":
+        return _wall_clock_expiring_state(df, keys, order, ttl_seconds, value, out, carry)
+    if clock != "event":
+        raise ValueError("clock must be 'event' or 'processing'")
     keys, order, carry = list(keys), list(order), [c for c in carry if c not in keys and c not in order]
     cols = keys + order + carry + ([time] if time not in keys + order + carry else []) + \
         ([value] if value and value not in keys + order + carry + [time] else [])
@@ -215,6 +223,33 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
         update, out_schema, "total long, last_us long", "append", GroupStateTimeout.NoTimeout)
 
 
+def _wall_clock_expiring_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], ttl_seconds: float,
+                               value: str | None, out: str, carry: Sequence[str]) -> DataFrame:
+    keys, order, carry = list(keys), list(order), [c for c in carry if c not in keys and c not in order]
+    cols = keys + order + carry + ([value] if value and value not in keys + order + carry else [])
+    out_schema = StructType(_fields(df, keys + order + carry) + [StructField(out, LongType())])
+    ttl_ms = int(round(ttl_seconds * 1000))
+
+    def update(key, pdfs, state):
+        now = state.getCurrentProcessingTimeMs()
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        total, last_ms = state.get if state.exists else (0, None)
+        if last_ms is None or now - last_ms >= ttl_ms:
+            total = 0
+        totals = total + np.cumsum(np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64"))
+        state.update((int(totals[-1]), int(now)))
+        state.setTimeoutDuration(ttl_ms)
+        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
+
+    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+        update, out_schema, "total long, last_ms long", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
 def full_batches_state(df: DataFrame, order: Sequence[str], n: int = 3, keys: Sequence[str] = (),
                        batch_no: str = "batch_no") -> DataFrame:
     """Release rows in groups of exactly ``n`` in ``order``, per key or (no keys) over all rows.

@@ -168,3 +168,24 @@ def test_bounded_dedup_gives_same_counts_for_timely_copies(spark):
     got = Counter((r["word"], r["cnt"]) for r in spark.read.parquet(out).collect())
     want = Counter((r["word"], r["cnt"]) for r in _batch_counts(spark).collect())
     assert got == want
+
+
+def test_wall_clock_expiry_restarts_idle_words(spark):
+    import time
+
+    from runnel.streaming.state import expiring_count_state
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    schema = _frame(spark, FIRST).schema
+    for i, rows in enumerate([FIRST, SECOND]):
+        if i:
+            time.sleep(6)  # longer than the 5 s time-to-live: every word's state has expired
+        _frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        toks = jobs.stream_tokens(stream)
+        counted = expiring_count_state(toks, ["word"], "received_at", LINE_ORDER, 5.0, None, "cnt", clock="processing")
+        run_to_files(counted, out, ckpt, timeout=300, timers=True)
+    got = {(r["line_id"], r["pos"]): r["cnt"] for r in spark.read.parquet(out).collect()}
+    assert got[(1, 0)] == 1 and got[(1, 2)] == 2 and got[(2, 1)] == 3
+    # After the pause the counts start again: line 6 holds three more 'a' tokens.
+    assert [got[(6, p)] for p in range(3)] == [1, 2, 3]
