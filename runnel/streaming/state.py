@@ -63,6 +63,14 @@ def _frame(pdf: pd.DataFrame, cols: Sequence[str], extra: dict) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
+def _micros(series: pd.Series, zone: str) -> np.ndarray:
+    """Epoch microseconds of timestamps handed over as wall-clock times of the session zone."""
+    ts = pd.to_datetime(series)
+    if ts.dt.tz is None:
+        ts = ts.dt.tz_localize(zone, ambiguous="NaT", nonexistent="shift_forward")
+    return ts.dt.tz_convert("UTC").dt.as_unit("us").astype("int64").to_numpy()
+
+
 def _values(pdf: pd.DataFrame, value: str | None) -> np.ndarray:
     if value is None:
         return np.ones(len(pdf), dtype="int64")
@@ -195,13 +203,13 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
         ([value] if value and value not in keys + order + carry + [time] else [])
     out_schema = StructType(_fields(df, keys + order + carry) + [StructField(out, LongType())])
     ttl_us = int(round(ttl_seconds * 1_000_000))
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
 
     def update(key, pdfs, state):
         pdf = _sorted(pdfs, order)
         if pdf.empty:
             return
-        t = pdf[time].astype("int64").to_numpy() // 1000 if pdf[time].dtype.kind == "M" else \
-            pd.to_datetime(pdf[time]).astype("int64").to_numpy() // 1000
+        t = _micros(pdf[time], zone)
         filled = np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64")
         prev_total, prev_t = state.get if state.exists else (0, None)
         gaps = np.empty(len(pdf), dtype=bool)

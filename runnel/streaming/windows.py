@@ -35,8 +35,16 @@ def _out_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
         StructField("id", LongType()), StructField("time", TimestampType())])
 
 
-def _micros(series: pd.Series) -> np.ndarray:
-    return pd.to_datetime(series, utc=True).astype("int64").to_numpy() // 1000
+def _micros(series: pd.Series, zone: str) -> np.ndarray:
+    """Epoch microseconds of timestamps handed over as wall-clock times of the session zone."""
+    ts = pd.to_datetime(series)
+    if ts.dt.tz is None:
+        ts = ts.dt.tz_localize(zone, ambiguous="NaT", nonexistent="shift_forward")
+    return ts.dt.tz_convert("UTC").dt.as_unit("us").astype("int64").to_numpy()
+
+
+def _zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
 
 
 def _rows(kind, key, keys, starts, size_us, totals=None, records=None, ids=None, times=None):
@@ -67,6 +75,7 @@ def windows_with_late_rows(df: DataFrame, keys: Sequence[str], time: str, size_s
     keys = list(keys)
     size_us = int(size_seconds) * 1_000_000
     cols = keys + [time, id_col] + ([value] if value else [])
+    zone = _zone(df)
 
     def update(key, pdfs, state):
         wm_us = state.getCurrentWatermarkMs() * 1000
@@ -76,7 +85,7 @@ def windows_with_late_rows(df: DataFrame, keys: Sequence[str], time: str, size_s
         if not state.hasTimedOut:
             pdf = pd.concat(list(pdfs), ignore_index=True)
             if not pdf.empty:
-                t = _micros(pdf[time])
+                t = _micros(pdf[time], zone)
                 w = t // size_us * size_us
                 late = w + size_us <= wm_us
                 if late.any():
@@ -116,6 +125,7 @@ def wall_clock_windows(df: DataFrame, keys: Sequence[str], size_seconds: int) ->
     """
     keys = list(keys)
     size_us = int(size_seconds) * 1_000_000
+    zone = _zone(df)
     stamped = df.select(*keys, F.current_timestamp().alias("_pt"), F.lit(0).cast("long").alias("_id"))
 
     def update(key, pdfs, state):
@@ -125,7 +135,7 @@ def wall_clock_windows(df: DataFrame, keys: Sequence[str], size_seconds: int) ->
         if not state.hasTimedOut:
             pdf = pd.concat(list(pdfs), ignore_index=True)
             if not pdf.empty:
-                for s in (_micros(pdf["_pt"]) // size_us * size_us):
+                for s in (_micros(pdf["_pt"], zone) // size_us * size_us):
                     acc = open_windows.setdefault(int(s), [0, 0])
                     acc[0] += 1
                     acc[1] += 1
