@@ -1,7 +1,5 @@
 """Every job with a reference SQL statement gives the same rows as that SQL on DuckDB."""
 
-import os
-
 import pytest
 
 from runnel.plans import lines, topics, users, words
