@@ -27,8 +27,8 @@ from runnel.sources.lines import stream_lines
 from runnel.sources.tables import stream_table
 from runnel.streaming.jobs import (changed_word_totals, count_trigger_word_count_stream,
                                    running_word_counts_stream, stream_tokens, ttl_word_count_stream)
-from runnel.streaming.runner import (full_batch_release_sink, latest_per_key, run_batches_to_table,
-                                     run_to_files, run_with_sink)
+from runnel.streaming.runner import (StatePartitions, full_batch_release_sink, latest_per_key,
+                                     run_batches_to_table, run_to_files, run_with_sink)
 from runnel.streaming.state import count_trigger_state, running_state
 from runnel.streaming.windows import split_outputs, wall_clock_windows, windows_with_late_rows
 
@@ -141,9 +141,10 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_table(spark, folder, "socket_lines").select("line_id", "value")
     rows = wall_clock_windows(stream_tokens(lines), ["word"], IDLE_WINDOW_SECONDS)
     out = os.path.join(job, "rows")
-    query = (rows.writeStream.format("parquet").outputMode("append").option("path", out)
-             .option("checkpointLocation", os.path.join(job, "checkpoint"))
-             .trigger(processingTime="1 second").start())
+    with StatePartitions(spark):
+        query = (rows.writeStream.format("parquet").outputMode("append").option("path", out)
+                 .option("checkpointLocation", os.path.join(job, "checkpoint"))
+                 .trigger(processingTime="1 second").start())
     try:
         deadline = time.time() + IDLE_WAIT_SECONDS
         while time.time() < deadline:

@@ -14,6 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TIMEOUT_SECONDS = 1800
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+class StatePartitions:
+    """Start a query with one state partition per default task slot.
+
+    A stream's number of state partitions is fixed by its checkpoint when it
+    first starts; the session's shuffle setting sized for batch joins (often
+    hundreds) would give every micro-batch that many small state tasks.  The
+    setting is restored after the start; a resumed query keeps its
+    checkpoint's number either way.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.previous = spark.conf.get(SHUFFLE_PARTITIONS)
+
+    def __enter__(self):
+        slots = max(1, self.spark.sparkContext.defaultParallelism)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, str(min(int(self.previous), slots)))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.previous)
+        return False
 
 
 def _finish(query, timeout: int) -> None:
@@ -48,7 +73,9 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     if timers:
         spark.conf.set(NO_DATA_BATCHES, "false")
     try:
-        _finish(writer.start(), timeout)
+        with StatePartitions(spark):
+            query = writer.start()
+        _finish(query, timeout)
     finally:
         spark.conf.set(NO_DATA_BATCHES, previous)
 
@@ -64,8 +91,9 @@ def run_batches_to_table(df: DataFrame, path: str, checkpoint: str, output_mode:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with StatePartitions(df.sparkSession):
+        query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query, timeout)
 
 
@@ -130,6 +158,7 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
 def run_with_sink(df: DataFrame, sink, checkpoint: str, output_mode: str = "append",
                   timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
     """Run a stream through a ``foreachBatch`` function until its sources are drained."""
-    query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with StatePartitions(df.sparkSession):
+        query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query, timeout)
