@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.llm.common import parts_for
+from runnel.llm.common import parts_for, written
 from runnel.llm.encoding import encoder
 
 ISLAND_PIECES = 20_000
@@ -161,3 +161,15 @@ def pack(pieces: DataFrame, capacity: int, n_pieces: int, epochs: int = 2) -> Da
                                  F.lit(islands)).cast("int").alias("_island")).applyInPandas(
             evolve(epoch, epoch == epochs - 1), out.schema)
     return out
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """Places of all documents' pieces in training sequences, each piece with a checksum of its ids.
+
+    Tokenizes once: the pieces' places and checksums are written, and the
+    packing reads those small rows.  See :func:`token_pieces` for the ids themselves.
+    """
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
+    placed = written(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")),
+                     "pieces")
+    return pack(placed, capacity, placed.count())

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import packing, simhash, token_codes
-from runnel.llm.common import written
+from runnel.llm import (decontamination, licenses, packing, personal_data, projections, simhash, token_codes,
+                        toxicity)
 from runnel.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
@@ -21,11 +21,8 @@ def tokenizer(name: str) -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in 1024-token training sequences."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
                                   SEQUENCE_LENGTH, end_id=2)
-    pieces = written(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")),
-                     "pieces")
-    return packing.pack(pieces, SEQUENCE_LENGTH, pieces.count())
 
 
 def token_code_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +36,35 @@ def token_code_documents(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence statements: how many, where, and of which licences."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its score and overlaps."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labelled ids."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_on_sample(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("predicted").cast("int").alias("predicted"))
+
+
+def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to near copies of its label and the group they form."""
+    return projections.near_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the pattern spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_on_sample(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
