@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import (decontamination, licenses, packing, personal_data, projections, simhash, token_codes,
-                        toxicity)
+from runnel.llm import (decontamination, licenses, packing, personal_data, projections, scoring, simhash,
+                        token_codes, toxicity)
 from runnel.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
@@ -68,3 +68,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit_on_sample(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under models learned from nine tenths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return scoring.score_texts(read_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
