@@ -18,7 +18,7 @@ SLOT_BITS = (8, 16, 18, 20, 22)  # table sizes for contexts of 0, 1, 2 and 3 byt
 BLOCK = 1 << 16
 WORDS_PER_TASK = 1_000_000
 WORDS_AT_ONCE = 20_000
-DOCUMENTS_PER_CHUNK = 2_000
+DOCUMENTS_PER_CHUNK = 10_000
 PRIOR = 0.1
 
 
@@ -157,7 +157,7 @@ def _chunks(docs: DataFrame, training: Column) -> DataFrame:
                 number, n = number[order].astype("<u2"), n[order].astype("<u4")
                 ends = np.cumsum(np.bincount(code, minlength=len(codes))).tolist()
                 cuts = list(zip([0, *ends[:-1]], ends, strict=True))
-                chunk = uuid.uuid4().hex
+                chunk = uuid.uuid4().int >> 65
                 yield pd.DataFrame({"chunk": chunk, "word": list(codes), "train": learned,
                                     "places": [number[a:b].tobytes() for a, b in cuts],
                                     "times": [n[a:b].tobytes() for a, b in cuts],
@@ -166,7 +166,7 @@ def _chunks(docs: DataFrame, training: Column) -> DataFrame:
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    return written(rows.mapInPandas(count, "chunk string, word binary, train long, places binary, times binary, "
+    return written(rows.mapInPandas(count, "chunk long, word binary, train long, places binary, times binary, "
                                            "doc_ids array<long>, tokens array<long>"), "word-chunks")
 
 
@@ -207,7 +207,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ASCII lower case and one end; null texts have only the end.  Returns
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
-    Documents are counted in chunks of 2,000: what travels is each chunk's
+    Documents are counted in chunks of up to 10,000: what travels is each chunk's
     distinct words with the places they came from, so a frequent word moves once
     a chunk.  All training words enter the tree, whose table has a fixed size.
     """
