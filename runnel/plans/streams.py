@@ -24,7 +24,7 @@ from runnel.session import new_job_folder
 from runnel.sinks.files import read_time_buckets, with_time_bucket
 from runnel.sinks.kafka import keyed_messages
 from runnel.sources.lines import stream_lines
-from runnel.sources.tables import stream_table
+from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.jobs import (changed_word_totals, count_trigger_word_count_stream,
                                    running_word_counts_stream, stream_tokens, ttl_word_count_stream)
 from runnel.streaming.runner import (StatePartitions, full_batch_release_sink, latest_per_key,
@@ -125,7 +125,6 @@ def late_rows_side_output(spark: SparkSession, stream_folder: str) -> DataFrame:
 
 
 IDLE_WINDOW_SECONDS = 10
-IDLE_WAIT_SECONDS = 90
 
 
 def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,6 +137,7 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     job = new_job_folder(spark, "wall-clock")
+    empty = read_table(spark, folder, "socket_lines").isEmpty()
     lines = stream_table(spark, folder, "socket_lines").select("line_id", "value")
     rows = wall_clock_windows(stream_tokens(lines), ["word"], IDLE_WINDOW_SECONDS)
     out = os.path.join(job, "rows")
@@ -146,8 +146,7 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
                  .option("checkpointLocation", os.path.join(job, "checkpoint"))
                  .trigger(processingTime="1 second").start())
     try:
-        deadline = time.time() + IDLE_WAIT_SECONDS
-        while time.time() < deadline:
+        while not empty and query.isActive:
             time.sleep(1)
             progress = query.recentProgress
             consumed = sum(p["numInputRows"] for p in progress)

@@ -154,7 +154,7 @@ def topic_utf8_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~passed, F.col("reason")).alias("reason"),
         F.when(passed, "passed").otherwise("quarantined").alias("status"))
     d.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=quarantined").select(
+    return spark.read.schema(d.schema).parquet(out).where("status = 'quarantined'").select(
         "topic", "partition", "offset", "key", "value", "reason")
 
 

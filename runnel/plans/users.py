@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runnel.sinks.console import write_console
+from runnel.sinks.console import print_rows
 from runnel.sources.collections import from_records
 from runnel.sources.tables import read_table
 
 USER_SCHEMA = "id int, name string"
 
-# The user list has a fixed size (it does not grow with the data), so all of it
-# is shown when the job runs.
-USERS_SHOWN = 2_000
-
 
 def users_from_records(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """Every user row as stored (``id, name``), typed by an explicit schema.
 
-    With ``show=True`` the rows are also printed to the console.
+    With ``show=True`` every row is also printed by the worker that reads it.
     """
     users = from_records(spark, read_table(spark, folder, "app_users"), USER_SCHEMA)
     if show:
-        write_console(users, rows=USERS_SHOWN)
+        print_rows(users)
     return users
 
 

@@ -216,7 +216,8 @@ def word_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     d = distinct_events(spark, folder, *COLUMNS).withColumn("reason", quarantine_reasons())
     d = d.withColumn("status", F.when(F.col("reason") == "", "passed").otherwise("quarantined"))
     d.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=quarantined").select("event_id", "reason")
+    split = spark.read.schema(d.schema).parquet(out)
+    return split.where("status = 'quarantined'").select("event_id", "reason")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row where it is computed, to the workers' standard output; none travels to the driver."""
+    def show(rows) -> None:
+        for row in rows:
+            print(*row, sep=",", flush=False)
+
+    df.foreachPartition(show)
+
+
 def write_console(df: DataFrame, rows: int = 20, truncate: bool = False,
                   checkpoint: str | None = None, output_mode: str = "append") -> StreamingQuery | None:
     """Show a batch DataFrame, or start a console sink for a streaming one."""

@@ -18,9 +18,9 @@ WRITE_MODES = ("errorifexists", "overwrite")
 
 # CSV dialect used both ways: the double quote escapes itself, fields keep
 # their surrounding blanks, the empty string is written quoted ("") and null
-# as \N, so that both read back as they were.
+# as a blank and \N.  Tokens hold no blanks, so no token reads back as null.
 CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": "\\N"}
+               "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": " \\N"}
 
 
 def _mode(mode: str) -> str:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_TIMEOUT_SECONDS = 1800
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -41,9 +40,11 @@ class StatePartitions:
         return False
 
 
-def _finish(query, timeout: int) -> None:
-    finished = query.awaitTermination(timeout)
-    if not finished:
+def _finish(query, timeout: int | None) -> None:
+    """Wait for the end of a run; ``timeout`` seconds at most where one is given."""
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout} s")
     if query.exception() is not None:
@@ -54,7 +55,7 @@ NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def run_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 partition_by: Sequence[str] | None = None, timeout: int = DEFAULT_TIMEOUT_SECONDS,
+                 partition_by: Sequence[str] | None = None, timeout: int | None = None,
                  timers: bool = False) -> None:
     """Append a stream's rows to files at ``path`` until its sources are drained.
 
@@ -81,7 +82,7 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 
 def run_batches_to_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                         timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
+                         timeout: int | None = None) -> None:
     """Write each micro-batch's output under ``path/batch_id=<n>``.
 
     For update-mode results (changed rows only).  Writing a batch overwrites
@@ -128,14 +129,9 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
         pending = None
         first_no = 0
         if batch_id > 0:
-            try:
-                stored = spark.read.parquet(prev)
-                pending = stored.select(*cols)
-                meta = spark.read.parquet(prev + "-next").first()
-                first_no = meta["next_batch"] if meta else 0
-            except Exception as exc:  # the previous batch left no remainder folder
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
+            # Every micro-batch leaves a remainder, so a missing one is an error: its rows would be lost.
+            pending = spark.read.parquet(prev).select(*cols)
+            first_no = spark.read.parquet(prev + "-next").first()["next_batch"]
         rows = (batch if pending is None else pending.unionByName(batch)).cache()
         bucket = order_buckets(rows, order[0], bucket_rows)
         numbered = prefix_scan(rows, [], order, {"_k": Prefix("count", F.lit(1))}, bucket)
@@ -156,7 +152,7 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
 
 
 def run_with_sink(df: DataFrame, sink, checkpoint: str, output_mode: str = "append",
-                  timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
+                  timeout: int | None = None) -> None:
     """Run a stream through a ``foreachBatch`` function until its sources are drained."""
     with StatePartitions(df.sparkSession):
         query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)

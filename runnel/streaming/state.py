@@ -8,8 +8,7 @@ query, so a stopped query resumes with every key's state intact.
 State shapes:
 
 * ``value``     - one running total, starting from ``initial``;
-* ``list``      - the key's whole history of values, re-summed on every record
-                  (bounded by ``max_history`` when given);
+* ``list``      - the key's whole history of values, re-summed on every record;
 * ``map``       - a map from sub-key to total; each record updates its entry;
 * ``reduce``    - a running fold with a two-argument function;
 * ``aggregate`` - an accumulator (sum and count) with a separate result.
@@ -19,7 +18,6 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +28,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 KINDS = ("value", "list", "map", "reduce", "aggregate")
 
+# The map entry of a null sub-key; those of texts start with "=".
+NULL_ENTRY = "null"
+
 
 def _fields(df: DataFrame, names: Sequence[str]) -> list[StructField]:
     return [df.schema[n] for n in names]
@@ -74,12 +75,14 @@ def _micros(series: pd.Series, zone: str) -> np.ndarray:
 def _values(pdf: pd.DataFrame, value: str | None) -> np.ndarray:
     if value is None:
         return np.ones(len(pdf), dtype="int64")
+    if pd.api.types.is_integer_dtype(pdf[value].dtype):
+        return pdf[value].to_numpy(dtype="int64")
     return pdf[value].to_numpy(dtype="float64", na_value=np.nan)
 
 
 def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str | None = None,
                   kind: str = "value", out: str = "cnt", initial: int = 0, subkey: str | None = None,
-                  reducer: Callable[[int, int], int] | None = None, max_history: int | None = None,
+                  reducer: Callable[[int, int], int] | None = None,
                   carry: Sequence[str] = ()) -> DataFrame:
     """Running total of ``value`` (or of unit weights when ``value`` is None) per key.
 
@@ -110,8 +113,8 @@ def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         pdf = _sorted(pdfs, order)
         if pdf.empty:
             return
-        v = _values(pdf, value)
-        filled = np.nan_to_num(v, nan=0.0).astype("int64")
+        # Spark fills nulls in, so integers never pass through floats.
+        filled, known = pdf["_filled"].to_numpy("int64"), pdf["_known"].to_numpy(bool)
         if kind == "value":
             start = state.get[0] if state.exists else initial
             totals = start + np.cumsum(filled)
@@ -121,34 +124,35 @@ def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             base = int(sum(history))
             totals = base + np.cumsum(filled)
             history.extend(int(x) for x in filled)
-            if max_history is not None:
-                history = history[-max_history:]
             state.update((history,))
         elif kind == "map":
             entries = dict(state.get[0]) if state.exists else {}
             entry_keys = pdf[subkey].astype(object).where(pdf[subkey].notna(), None).tolist()
             totals = np.empty(len(pdf), dtype="int64")
             for i, (k, x) in enumerate(zip(entry_keys, filled)):
-                name = "" if k is None else str(k)
+                name = NULL_ENTRY if k is None else f"={k}"
                 entries[name] = entries.get(name, 0) + int(x)
                 totals[i] = entries[name]
             state.update((entries,))
         elif kind == "reduce":
-            seq = [int(x) for x in filled]
-            if state.exists:
-                seq = [state.get[0]] + seq
-                totals = np.array(list(accumulate(seq, fold))[1:], dtype="int64")
-            else:
-                totals = np.array(list(accumulate(seq, fold)), dtype="int64")
-            state.update((int(totals[-1]),))
+            # Nulls leave the folded value as it is; before the first value it is null.
+            acc, folded = state.get[0] if state.exists else None, []
+            for x, is_known in zip(filled.tolist(), known.tolist()):
+                if is_known:
+                    acc = x if acc is None else fold(acc, x)
+                folded.append(acc)
+            totals = pd.array(folded, "Int64")
+            state.update((acc,))
         else:
             total, n = state.get if state.exists else (0, 0)
             totals = total + np.cumsum(filled)
-            counts = n + np.cumsum(~np.isnan(v))
+            counts = n + np.cumsum(known)
             state.update((int(totals[-1]), int(counts[-1])))
-        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
+        yield _frame(pdf, keys + order + carry, {out: totals})
 
-    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+    weight = F.col(value) if value else F.lit(1)
+    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
+    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -225,9 +229,11 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
             carried = ~np.maximum.accumulate(gaps)
             totals = totals + np.where(carried, prev_total, 0)
         state.update((int(totals[-1]), int(t[-1])))
-        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
+        yield _frame(pdf, keys + order + carry, {out: totals})
 
-    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+    weight = F.col(value) if value else F.lit(1)
+    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
+    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
         update, out_schema, "total long, last_us long", "append", GroupStateTimeout.NoTimeout)
 
 
@@ -252,9 +258,11 @@ def _wall_clock_expiring_state(df: DataFrame, keys: Sequence[str], order: Sequen
         totals = total + np.cumsum(np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64"))
         state.update((int(totals[-1]), int(now)))
         state.setTimeoutDuration(ttl_ms)
-        yield _frame(pdf, keys + order + carry, {out: totals.astype("int64")})
+        yield _frame(pdf, keys + order + carry, {out: totals})
 
-    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+    weight = F.col(value) if value else F.lit(1)
+    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
+    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
         update, out_schema, "total long, last_ms long", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
