@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.binary import is_valid_utf8, utf8_text
-from runnel.functions.text import format_arrow_pair
+from runnel.functions.text import format_arrow_pair, tokens
 from runnel.operators.offsets import (RECORD_ID, consumer_lag, latest_commits, offset_audit,
                                       pending_records)
 from runnel.operators.prefix import order_buckets
@@ -158,6 +158,25 @@ def topic_utf8_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "reason")
 
 
+def user_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and tokens that each registered user sent to the log, and when; unknown senders share a row without id.
+
+    A record belongs to the user whose id is its key in plain decimal digits.
+    Records are added up by key before they meet the users.
+    """
+    records = read_table(spark, folder, "topic_records").select(*RECORD_ID, "key", "value", "timestamp").dropDuplicates(
+        RECORD_ID)
+    words = F.greatest(F.coalesce(F.size(tokens(F.col("value").cast("string"))), F.lit(0)), F.lit(0))
+    by_key = records.groupBy(F.col("key").cast("string").alias("key")).agg(
+        F.count("*").alias("records"), F.sum(words).alias("tokens"),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+    users = read_table(spark, folder, "app_users").select("id", "name")
+    joined = users.join(by_key, F.col("id").cast("string") == F.col("key"), "full")
+    return joined.groupBy("id", "name").agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DISTINCT = """

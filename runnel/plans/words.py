@@ -13,7 +13,7 @@ The ``*_SQL`` constants state the same results in plain SQL over the table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.operators.batching import emit_full_batches as _emit_full_batches
@@ -220,8 +220,35 @@ def word_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return split.where("status = 'quarantined'").select("event_id", "reason")
 
 
+def arrival_delay_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each host's records arrive: their number, exact percentiles and the largest delay, in microseconds.
+
+    Helps to choose a watermark delay that loses few records.  Equal delays of a
+    host are counted before they are ordered, so a busy host costs its distinct
+    delays, not its records.  Records without an event time are left out.
+    """
+    delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    counted = (distinct_events(spark, folder, "event_id", "source", "event_time", "ingest_time")
+               .where("event_time is not null").groupBy("source", delay.alias("delay")).agg(F.count("*").alias("n")))
+    upward = Window.partitionBy("source").orderBy("delay")
+    placed = counted.withColumns({"upto": F.sum("n").over(upward), "all": F.sum("n").over(Window.partitionBy("source"))})
+    return placed.groupBy("source").agg(
+        F.sum("n").alias("records"),
+        *(F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("delay"))).alias(f"p{p}_us") for p in (50, 95, 99)),
+        F.max("delay").alias("max_us"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+ARRIVAL_DELAY_BY_HOST_SQL = """
+WITH d AS (
+  SELECT any_value(source) AS source, epoch_us(any_value(ingest_time)) - epoch_us(any_value(event_time)) AS delay
+  FROM word_events WHERE event_time IS NOT NULL GROUP BY event_id)
+SELECT source, count(*) AS records, quantile_disc(delay, 0.5) AS p50_us, quantile_disc(delay, 0.95) AS p95_us,
+       quantile_disc(delay, 0.99) AS p99_us, max(delay) AS max_us
+FROM d GROUP BY source
+"""
+
 _DISTINCT = """
 WITH d AS (
   SELECT event_id, any_value(word) AS word, any_value(cnt) AS cnt, any_value(event_time) AS event_time,
