@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import (decontamination, licenses, packing, personal_data, projections, scoring, simhash,
-                        token_codes, toxicity)
+from runnel.llm import (decontamination, licenses, packing, personal_data, projections, repeats, scoring,
+                        simhash, token_codes, toxicity)
 from runnel.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
@@ -38,6 +38,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, what repeated passages take of it, and a digest of the bytes that stay."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence statements: how many, where, and of which licences."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))

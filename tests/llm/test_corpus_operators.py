@@ -15,8 +15,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from runnel.llm import (decontamination, licenses, packing, personal_data, projections, scoring, simhash, token_codes,
-                        toxicity)
+from runnel.llm import (decontamination, licenses, packing, personal_data, projections, repeats, scoring, simhash,
+                        token_codes, toxicity)
 
 WORDS = "river stone cloud lamp paper green seven market window tiger cotton velvet orbit canyon maple".split()
 
@@ -121,6 +121,26 @@ def test_bk_trees_find_every_near_value():
         np.bitwise_count(values ^ values[i]) <= 4).tolist() if i != j}
 
 
+@pytest.mark.parametrize("hot", [0, 2_000])
+def test_repeated_passages_match_a_window_set(spark, rows, hot):
+    passage = text(70, 40)
+    made = [*rows, *((20 + i, text(80 + i, i) + " " + passage[i:] + text(120 + i, 30)) for i in range(25)),
+            (60, "ab" * 300), (61, passage[:99]), (62, passage[:100]), (63, "é" * 80 + passage), (None, passage)]
+    seen, expected = set(), []
+    for doc_id, value in sorted(dict.fromkeys(made), key=lambda r: (r[0] is not None, r[0])):
+        data = (value or "").encode()
+        gone = np.zeros(len(data) + 2, np.int8)
+        for i in range(len(data) - 99):
+            if data[i:i + 100] in seen:
+                gone[i + 1:i + 101] = 1
+            seen.add(data[i:i + 100])
+        kept = bytes(b for b, g in zip(data, gone[1:]) if not g)
+        expected += [(doc_id, len(data), int(gone.sum()), int((np.diff(gone) == 1).sum()), kept)] * made.count((doc_id, value))
+    found = repeats.remove_repeats(spark.createDataFrame(
+        [(*r, 1) for r in made], "doc_id long, text string, place int"), hot).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == Counter(expected)
+
+
 def test_text_scores_match_counted_words(docs, rows):
     found = scoring.score_texts(docs, F.col("doc_id") != 3).collect()
     texts = [(d, [*(t or "").encode().lower().split(), b""]) for d, t in rows]
@@ -211,7 +231,7 @@ def test_benchmark_items_are_found_in_long_documents(spark):
 @pytest.mark.parametrize("operator", [
     lambda d: packing.pack_documents(d, tokenizer("byte_bpe_50k.json"), 64, 2), simhash.near_duplicates,
     lambda d: token_codes.read_documents(token_codes.write_token_segments(d, tokenizer("word_bpe_49k.json"), 1)),
-    lambda d: scoring.score_texts(d, F.lit(True)), licenses.find_licenses,
+    lambda d: scoring.score_texts(d, F.lit(True)), repeats.remove_repeats, licenses.find_licenses,
     lambda d: personal_data.find_personal_data(d, personal_data.fit_on_sample(d))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
