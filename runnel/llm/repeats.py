@@ -25,6 +25,7 @@ WINDOWS_AT_ONCE = 1 << 16
 PHRASE_BYTES = 35  # text per phrase, about
 PHRASES_PER_PART = 500_000
 INDEXED_PER_PART = 10_000
+SINGLE_WINDOWS_AT_ONCE = 100_000
 HOT_ANCHOR = 2_000  # different phrases of an anchor above which its windows are dealt out one by one
 
 # A phrase's place in one long: hash of the text (18 bits), first window (36), number of windows (7), 1 if it may
@@ -210,6 +211,11 @@ def _indexed(part: pd.DataFrame) -> pd.DataFrame:
     """Windows of a part's phrases that start earlier too, as complements of their places."""
     settled = part.loc[part["content"].isna(), ["doc", "place"]]
     part = part[part["content"].notna()].drop_duplicates(["doc", "place"]).sort_values(["doc", "place"])
+    again = (part["content"].str.len() == LENGTH) & part.duplicated(["anchor", "content"])
+    settled = pd.concat([settled, part.loc[again, ["doc", "place"]]])
+    part = part[~again]
+    # A window that has its anchor to itself has nothing to be compared with.
+    part = part[(part["content"].str.len() > LENGTH) | part.duplicated("anchor", keep=False)]
     if part.empty:
         return settled.assign(place=~settled["place"])
     contents = part["content"].tolist()
@@ -232,6 +238,14 @@ def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     equal windows in a batch all but the earliest are settled and carry no bytes.
     """
     names = ["anchor", "doc", "place", "content"]
+
+    def dealt(windows: list[tuple]) -> pd.DataFrame:
+        single = pd.DataFrame(windows, columns=names[1:]).drop_duplicates(["doc", "place"]).sort_values(["doc", "place"])
+        again = single["content"].duplicated()
+        hashes = np.fromiter(map(xxh64_intdigest, single["content"]), np.uint64, len(single))
+        single["anchor"] = np.where(again, single["place"], hashes.view(np.int64))
+        return single.assign(content=single["content"].mask(again, None))[names]
+
     for batch in batches:
         rows, windows = [], []
         for doc, text, phrases in zip(batch["doc"], batch["text"], batch["phrases"], strict=True):
@@ -244,14 +258,12 @@ def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     continue
                 first = (place >> START_SHIFT << START_SHIFT) | 1 << COUNT_SHIFT
                 windows += [(doc, first + (i << START_SHIFT), text[start + i:start + i + LENGTH]) for i in range(count)]
+                if len(windows) >= SINGLE_WINDOWS_AT_ONCE:
+                    yield dealt(windows)
+                    windows = []
         yield pd.DataFrame(rows, columns=names)
         if windows:
-            single = pd.DataFrame(windows, columns=names[1:]).drop_duplicates(["doc", "place"])
-            single = single.sort_values(["doc", "place"])
-            again = single["content"].duplicated()
-            hashes = np.fromiter((xxh64_intdigest(c) for c in single["content"]), np.uint64, len(single))
-            single["anchor"] = np.where(again, single["place"], hashes.view(np.int64))
-            yield single.assign(content=single["content"].mask(again, None))[names]
+            yield dealt(windows)
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -304,7 +316,9 @@ def remove_repeats(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     contents = docs.join(by_text(compared, F.flatten(F.collect_list(F.array("anchor", "place"))).alias("phrases")),
                          ["doc", "salt"]).select("doc", "text", "phrases").mapInPandas(
         _contents, "anchor long, doc long, place long, content binary")
-    matched = contents.groupBy(part(parts_for(compared.count(), INDEXED_PER_PART))).applyInPandas(
+    windows = F.shiftright("place", COUNT_SHIFT).bitwiseAND(F.lit(127))
+    rows = compared.agg(F.sum(F.when(F.col("anchor") == 0, windows).otherwise(1))).first()[0] or 0
+    matched = contents.groupBy(part(parts_for(rows, INDEXED_PER_PART))).applyInPandas(
         _indexed, "doc long, place long")
     repeats = by_text(settled.where("place < 0").select("doc", "place").unionByName(matched),
                       F.collect_list("place").alias("places"))
