@@ -52,6 +52,18 @@ def _candidates(queries: np.ndarray, rows: np.ndarray, width: float, needed: int
     return np.nonzero(counts[:, :-1] >= needed)
 
 
+def _merged(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group`` (an index of a member for each row) after joining the groups of each ``a`` and ``b``."""
+    a, b = group[a], group[b]
+    least, before = np.arange(len(group)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, a, least[b])
+        np.minimum.at(least, b, least[a])
+        least = least[least]
+    return least[group]
+
+
 def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every vector, linking equal labels at cosine ``threshold``.
 
@@ -59,7 +71,8 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     4,000 entries meet each other within their label; in each meeting every
     query's window is looked up in many sorted projections, pairs with enough
     collisions are verified by their cosine in double precision, and the others
-    are never looked at.  Vectors that are null, empty, zero or hold null or non-finite
+    are never looked at.  A meeting returns one row for each linked entry, with
+    the number of its links and one member of its group, never all pairs.  Vectors that are null, empty, zero or hold null or non-finite
     components, and rows without a label, link with nothing.
     """
     reach = math.sqrt(2 - 2 * threshold)
@@ -78,34 +91,36 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     def links(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         low, high = key[1:]
-        found = []
+        found = [pd.DataFrame(columns=["entry", "n", "link"], dtype=np.int64)]
         for _, same in part.groupby(part["embedding"].map(len)):
             values = np.stack(same["embedding"].to_numpy()).astype(np.float64)
             values /= np.abs(values).max(axis=1, keepdims=True)
             values /= np.linalg.norm(values, axis=1, keepdims=True)
             directions = np.random.default_rng(7).standard_normal((PROJECTIONS, values.shape[1]))
             ids, weight, side = (same[c].to_numpy() for c in ("entry", "weight", "block"))
+            group, n = np.arange(len(same)), np.zeros(len(same), np.int64)
             left, right = np.flatnonzero(side == low), np.flatnonzero(side == high)
             for at in range(0, len(left), QUERIES_AT_ONCE):
                 query = left[at:at + QUERIES_AT_ONCE]
                 a, b = _candidates(values[query], values[right], WINDOW * reach, needed, directions)
                 a, b = query[a], right[b]
-                once = ids[a] < ids[b] if low == high else slice(None)
+                once = a < b if low == high else slice(None)
                 a, b = a[once], b[once]
                 for start in range(0, len(a), 100_000):
                     x, y = a[start:start + 100_000], b[start:start + 100_000]
                     near = np.einsum("ij,ij->i", values[x], values[y]) >= threshold
-                    found.append(np.stack([ids[x], ids[y], weight[x], weight[y]], axis=1)[near])
-        pairs = np.concatenate(found) if found else np.empty((0, 4), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b", "weight_a", "weight_b"])
-
-    pairs = written(meetings.groupBy("label", "low", "high").applyInPandas(
-        links, "a long, b long, weight_a long, weight_b long"), "vector-links")
-    counted = pairs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("entry"), F.col("weight_b").alias("n")),
-        F.struct(F.col("b").alias("entry"), F.col("weight_a").alias("n")))).alias("x")).groupBy("x.entry").agg(
-        F.sum("x.n").alias("n"))
-    groups = connected_components(pairs.select("a", "b"))
+                    x, y = x[near], y[near]
+                    np.add.at(n, x, weight[y])
+                    np.add.at(n, y, weight[x])
+                    group = _merged(group, x, y)
+            linked = n > 0
+            found.append(pd.DataFrame({"entry": ids[linked], "n": n[linked], "link": ids[group[linked]]}))
+        return pd.concat(found)
+
+    linked = written(meetings.groupBy("label", "low", "high").applyInPandas(
+        links, "entry long, n long, link long"), "vector-links")
+    counted = linked.groupBy("entry").agg(F.sum("n").alias("n"))
+    groups = connected_components(linked.select(F.col("entry").alias("a"), F.col("link").alias("b")))
     labels = entries.join(counted, "entry", "left").join(groups, F.col("entry") == F.col("node"), "left").select(
         F.col("label").alias("_label"), F.col("embedding").alias("_embedding"),
         (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
