@@ -14,10 +14,6 @@ from runnel.functions.binary import is_valid_utf8, utf8_text
 RECORD_ID = ["topic", "partition", "offset"]
 POSITION = ["group_id", "topic", "partition"]
 
-# Largest number of consumer groups joined against every partition in one
-# broadcast; beyond it the product is planned as a shuffled join.
-MAX_BROADCAST_GROUPS = 100_000
-
 
 def latest_commits(commits: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per group and partition: offset and time of the latest commit, and the number of commits.
@@ -44,13 +40,12 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     Every group present in ``commits`` gets a row for every partition present
     in ``records``; a group that never committed in a partition has null
     committed offset and lag.  A commit past the log's end gives a negative
-    lag.  The group list is broadcast when it is small (checked), otherwise
-    joined by shuffle.
+    lag.  The product of groups and partitions is the result's size; how it is
+    joined is left to the planner's size estimates.
     """
     ends = partition_ends(records)
     groups = commits.select("group_id").distinct()
-    n_groups = groups.count()
-    pairs = ends.crossJoin(F.broadcast(groups) if n_groups <= MAX_BROADCAST_GROUPS else groups)
+    pairs = ends.crossJoin(groups)
     current = latest_commits(commits).select(*POSITION, "committed_offset")
     joined = pairs.join(current, on=POSITION, how="left")
     return joined.select("group_id", "topic", "partition", "end_offset", "committed_offset",

@@ -25,8 +25,3 @@ def keyed_totals(df: DataFrame, keys: Sequence[str], value: str | Column | None
     if records:
         aggs.append(F.count(F.lit(1)).alias(records))
     return df.groupBy(*keys).agg(*aggs)
-
-
-def word_count(tokens: DataFrame, word: str = "token", out_word: str = "word", out_count: str = "cnt") -> DataFrame:
-    """Number of occurrences of each token."""
-    return tokens.groupBy(F.col(word).alias(out_word)).agg(F.count(F.lit(1)).alias(out_count))

@@ -254,27 +254,30 @@ def read_output(spark: SparkSession, job: str) -> DataFrame:
     return spark.read.parquet(_paths(job)[0])
 
 
-# Time a line may arrive behind the latest seen and still count; also how long
+# Default time that a line may arrive behind the latest seen and still count; also how long
 # a line id is remembered for dropping re-reads (at least the window size, so
 # a re-read is either dropped as a copy or dropped as late, never counted).
 LINE_DELAY = "30 seconds"
 
 
-def _timed_line_tokens(spark: SparkSession, source: str) -> DataFrame:
+def _timed_line_tokens(spark: SparkSession, source: str, delay: str) -> DataFrame:
     lines = (_source(spark, source, "line_id", "received_at", "value")
-             .withWatermark("received_at", LINE_DELAY)
+             .withWatermark("received_at", delay)
              .dropDuplicates(["line_id", "received_at"]))
     return tokenize(lines, "value", token="word")
 
 
-def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: str = "tumbling") -> None:
+def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: str = "tumbling",
+                            delay: str = LINE_DELAY) -> None:
     """Word counts per window of receive time, each window written once when the watermark passes its end.
 
     ``shape``: ``tumbling`` (10 s), ``sliding`` (10 s every 5 s), ``session``
     (10 s gap), ``dynamic_session`` (5 s gap for words containing ``a``, else
-    1 s) or ``reduce`` (tumbling, folding unit pairs by addition).
+    1 s) or ``reduce`` (tumbling, folding unit pairs by addition).  Lines that
+    arrive more than ``delay`` behind the latest seen may be dropped; it should
+    be no shorter than the window.
     """
-    toks = _timed_line_tokens(spark, source)
+    toks = _timed_line_tokens(spark, source, delay)
     count = {"cnt": F.count(F.lit(1))}
     if shape == "tumbling":
         res = tumbling(toks, ["word"], "received_at", WINDOW, count)
@@ -294,9 +297,14 @@ def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: s
 
 
 def run_windowed_counts_to_buckets(spark: SparkSession, source: str, job: str,
-                                   zone: str = "Asia/Shanghai", pattern: str = "yyyy-MM-dd-HH:mm") -> None:
-    """10-second window counts written, as each window closes, into one folder per minute of its start."""
-    counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
+                                   zone: str = "Asia/Shanghai", pattern: str = "yyyy-MM-dd-HH:mm",
+                                   delay: str = LINE_DELAY) -> None:
+    """10-second window counts written, as each window closes, into one folder per minute of its start.
+
+    ``delay`` is how far a line may arrive behind the latest seen and surely count.
+    """
+    tokens = _timed_line_tokens(spark, source, delay)
+    counts = tumbling(tokens, ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
     rows = with_time_bucket(counts, "window_start", zone, pattern).select("word", "window_start", "cnt", "bucket")
     out, ckpt = _paths(job)
     run_to_files(rows, out, ckpt, partition_by=["bucket"])
@@ -307,14 +315,16 @@ def read_buckets(spark: SparkSession, job: str) -> DataFrame:
     return read_time_buckets(spark, _paths(job)[0], "word string, window_start timestamp, cnt bigint")
 
 
-def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str) -> None:
+def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str, delay: str = LINE_DELAY) -> None:
     """10-second window counts as messages, each written once when its window closes.
 
     Key: the window start as ISO-8601 UTC text; value: ``word->cnt``; both
     UTF-8.  The rows are those :func:`runnel.sinks.kafka.stream_to_topic`
-    publishes; here they go to a file table.
+    publishes; here they go to a file table.  ``delay`` is how far a line may
+    arrive behind the latest seen and surely count.
     """
-    counts = tumbling(_timed_line_tokens(spark, source), ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
+    tokens = _timed_line_tokens(spark, source, delay)
+    counts = tumbling(tokens, ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
     messages = keyed_messages(counts, iso_utc_text("window_start"), format_arrow_pair("word", "cnt"))
     out, ckpt = _paths(job)
     run_to_files(messages, out, ckpt)

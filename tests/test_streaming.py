@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from runnel.plans import streams
 from runnel.plans.common import LINE_ORDER
 from runnel.operators.running import running_count
 from runnel.operators.tokenize import tokenize
@@ -189,3 +190,23 @@ def test_wall_clock_expiry_restarts_idle_words(spark):
     assert got[(1, 0)] == 1 and got[(1, 2)] == 2 and got[(2, 1)] == 3
     # After the pause the counts start again: line 6 holds three more 'a' tokens.
     assert [got[(6, p)] for p in range(3)] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("delay, late_counts", [("30 seconds", False), ("10 minutes", True)])
+def test_windowed_word_count_across_a_restart(spark, tmp_path, delay, late_counts):
+    """Each window is written once; a line behind the allowed delay is the only one that may be missing."""
+    source, job = str(tmp_path / "in"), str(tmp_path / "job")
+    # Made-up deliveries: a re-read copy of line 2 and a late line 9 in the third;
+    # blank lines only move time on.
+    deliveries = [FIRST, [(7, 100.0, " ")], [(2, 1.0, "b  a"), (9, 4.0, "late"), (10, 101.0, "a b")],
+                  [(11, 5_000.0, " ")]]
+    for rows in deliveries:
+        _frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        streams.run_windowed_word_count(spark, source, job, "tumbling", delay=delay)
+    found = streams.read_output(spark, job)
+    got = {(r["word"], r["start"] - BASE): r["cnt"] for r in found.select(
+        "word", F.col("window_start").cast("long").alias("start"), "cnt").collect()}
+    # A leading space and an empty line each give one empty token.
+    want = {("", 0): 2, ("a", 0): 4, ("b", 0): 2, ("a", 100): 1, ("b", 100): 1} | ({("late", 0): 1} if late_counts else {})
+    assert got == want
+    assert found.count() == len(want)
