@@ -8,18 +8,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runnel.llm.common import parts_for, written
 
-SHALLOW = 3
-SLOT_BITS = (8, 16, 18, 20, 22)  # table sizes for contexts of 0, 1, 2 and 3 bytes and of the word so far
-BLOCK = 1 << 16
-WORDS_PER_TASK = 1_000_000
-WORDS_AT_ONCE = 20_000
-DOCUMENTS_PER_CHUNK = 10_000
+DEPTH = 7  # bytes of context; with the byte that follows they fill a 64-bit key
+SHARED = 3  # contexts of fewer bytes are weighed together, longer ones with those that share their nearest three
+CHUNK_BYTES = 12_000_000
+BYTES_PER_PART = 1 << 26
+LEAST_PARTS = 64
 PRIOR = 0.1
+SMALL = 1 << 16
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -29,175 +30,276 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
 
 
-class ContextTree:
-    """Zeros and ones seen at each node of a binary-decomposed context tree, and each node's weight.
+HALVES, WHOLES = _log_gamma(np.arange(SMALL) + 0.5), _log_gamma(np.arange(SMALL) + 1.0)
+
+
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
+    both = zeros + ones
+    found = (HALVES[np.minimum(zeros, SMALL - 1)] + HALVES[np.minimum(ones, SMALL - 1)]
+             - WHOLES[np.minimum(both, SMALL - 1)])
+    large = np.flatnonzero(both >= SMALL)
+    found[large] = _log_gamma(zeros[large] + 0.5) + _log_gamma(ones[large] + 0.5) - _log_gamma(both[large] + 1.0)
+    return found - math.log(math.pi)
 
-    A byte is coded as eight binary decisions.  Each decision has a node for
-    the 0, 1, 2 and 3 bytes before it, and one for all of its word so far.  Nodes
-    are kept in tables of fixed size, one for each depth; nodes that share a
-    slot share their counts, which keeps every probability valid.
+
+class ContextTree:
+    """Weights and estimates of the contexts of ``top`` to ``deepest`` bytes before each byte.
+
+    A gram is a context with the byte that follows: the nearest context byte is
+    the highest, the byte that follows the lowest.  That byte is coded as eight
+    binary decisions, each with a node in every context.  ``grams`` are
+    different and sorted; those counted 0 times are only scored.  ``below``
+    gives the deepest nodes' weighted log probabilities where they are known
+    from a tree that goes on from there.
     """
 
-    def __init__(self):
-        self.starts = np.concatenate([[0], np.cumsum([1 << b for b in SLOT_BITS])])
-        self.counts = np.zeros((2, self.starts[-1]), np.float32)
-        self.parent = np.full(self.starts[-1], -1, np.int32)
-        self.own: np.ndarray | None = None
-
-    @staticmethod
-    def _bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each coded byte: its word, its value, the three bytes before it, and a hash of its word so far."""
-        closed = [b"\x01" + w + b" " if w else b"\x01\n" for w in words]
-        data = np.frombuffer(b"".join(closed), np.uint8).astype(np.uint64)
-        lengths = np.fromiter(map(len, closed), np.int64, len(closed))
-        begins = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.arange(len(words)), lengths)
-        within = np.arange(len(data)) - begins[owner]
-        powers = np.cumprod(np.full(int(lengths.max(initial=1)), 0x9E3779B97F4A7C15, np.uint64))
-        running = np.cumsum((data + np.uint64(1)) * powers[within])
-        at = np.flatnonzero(within > 0)
-        before = np.where(begins[owner[at]] > 0, running[begins[owner[at]] - 1], np.uint64(0))
-        recent = sum((np.where(within[at] >= d, data[at - d], np.uint64(0)) << np.uint64(8 * (d - 1))
-                      for d in range(1, SHALLOW + 1)), np.zeros(len(at), np.uint64))
-        return owner[at], data[at], recent, running[at - 1] - before
-
-    def _slots(self, level: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-        mixed = (context * np.uint64(0x9E3779B97F4A7C15) ^ node * np.uint64(0xC2B2AE3D27D4EB4F)) + np.uint64(level)
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53)
-        return (mixed >> np.uint64(64 - SLOT_BITS[level])).astype(np.int64) + self.starts[level]
-
-    def _shallow(self, symbol: np.ndarray, recent: np.ndarray, bit: int) -> tuple[list[np.ndarray], np.ndarray]:
-        node = (symbol | np.uint64(256)) >> np.uint64(8 - bit)
-        slots = [self._slots(d, recent & np.uint64((1 << 8 * d) - 1), node) for d in range(SHALLOW + 1)]
-        return slots, (symbol >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-
-    def add(self, words: list[bytes], times: np.ndarray) -> None:
-        """Count every word ``times`` times; the empty word is the end of a text."""
-        owner, symbol, recent, prefix = self._bytes(words)
-        weight, size, flat = times[owner].astype(np.float32), self.counts.shape[1], self.counts.reshape(-1)
-        grams, gram = np.unique(recent << np.uint64(8) | symbol, return_inverse=True)
-        gram_weight = np.bincount(gram, weight).astype(np.float32)
-        for bit in range(8):
-            slots, value = self._shallow(grams & np.uint64(255), grams >> np.uint64(8), bit)
-            for d, slot in enumerate(slots):
-                np.add.at(flat, value * size + slot, gram_weight)
-                if d:
-                    self.parent[slot] = slots[d - 1]
-            deep = self._slots(SHALLOW + 1, prefix, (symbol | np.uint64(256)) >> np.uint64(8 - bit))
-            np.add.at(flat, value[gram] * size + deep, weight)
-            self.parent[deep] = slots[-1][gram]
-
-    def weigh(self) -> ContextTree:
-        """Work out each node's own share against its children's, from the deepest nodes up."""
-        self.own = np.ones(self.counts.shape[1], np.float32)
-        below = np.zeros(1 << SLOT_BITS[-1])
-        for d in range(SHALLOW + 1, -1, -1):
-            part = slice(self.starts[d], self.starts[d + 1])
-            zeros, ones = self.counts[:, part].astype(np.float64)
-            estimate = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-                        - math.log(math.pi))
-            mixed = estimate if d > SHALLOW else np.logaddexp(estimate, below) - math.log(2)
-            if d <= SHALLOW:
-                self.own[part] = np.exp(np.minimum(0, estimate - mixed - math.log(2)))
-            if d:
-                used = self.parent[part] >= 0
-                below = np.bincount(self.parent[part][used] - self.starts[d - 1], mixed[used], 1 << SLOT_BITS[d - 1])
-        return self
-
-    def _seen(self, slot: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        both = self.counts[0, slot] + self.counts[1, slot]
-        return (self.counts[value, slot] + np.float32(0.5)) / (both + 1), both > 0
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with its end.
-
-        A node's share is worked out before the next byte is looked at, and a
-        context never seen leaves the decision to the shorter ones.
+    def __init__(self, grams: np.ndarray, times: np.ndarray, deepest: int, top: int, below: np.ndarray | None = None):
+        self.below = below
+        self.levels = [(grams, times, np.arange(0))]
+        for _ in range(deepest - top):
+            longer, counted, _ = self.levels[-1]
+            shorter, up = np.unique(shortened(longer), return_inverse=True)
+            self.levels[-1] = longer, counted, up
+            self.levels.append((shorter, np.bincount(up, counted, len(shorter)).astype(np.int64), np.arange(0)))
+
+    def _weigh(self, bit: int) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
+        """For each level from the deepest up, each gram's estimate, its node's share and whether that was seen.
+
+        Also the top nodes' weighted log probabilities, each at its first gram.
+        """
+        found, carried, up = [], None, None
+        for grams, times, above in self.levels:
+            if carried is None and self.below is not None:
+                carried, up = self.below[bit], above
+                continue
+            node = grams >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+            node = np.repeat(np.arange(len(first)), np.diff(first, append=len(grams)))
+            value = (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+            both, ones = np.add.reduceat(times, first), np.add.reduceat(times * value, first)
+            mixed, share = _log_estimate(both - ones, ones), np.ones(len(first))
+            if carried is not None:
+                own = mixed - math.log(2)
+                mixed = np.logaddexp(own, np.bincount(node[up], carried, len(first)) - math.log(2))
+                share = np.exp(np.minimum(0, own - mixed))
+            same = np.where(value, ones[node], (both - ones)[node])
+            found.append(((same + 0.5) / (both[node] + 1), share[node], both[node] > 0))
+            carried, up = np.zeros(len(grams)), above
+            carried[first] = mixed
+        return found, carried
+
+    def weighted(self) -> np.ndarray:
+        """For each decision, the top nodes' weighted log probabilities, each at its node's first gram."""
+        return np.stack([self._weigh(bit)[1] for bit in range(8)])
+
+    def paths(self, bit: int, before: np.ndarray | None = None) -> np.ndarray:
+        """Three rows for each of the deepest weighed grams: what its contexts add up to, what share is left to
+        longer ones, and the probability if no longer one was seen.
+
+        ``before`` has the same for the contexts above the top, by the top's grams.  A context never seen leaves
+        the decision to the shorter ones.
         """
-        owner, symbol, recent, prefix = self._bytes(words)
-        total = np.zeros(len(symbol))
-        grams, gram = np.unique(recent << np.uint64(8) | symbol, return_inverse=True)
-        for bit in range(8):
-            slots, value = self._shallow(grams & np.uint64(255), grams >> np.uint64(8), bit)
-            estimates = [self._seen(slot, value) for slot in slots]
-            deep, deep_seen = self._seen(self._slots(
-                SHALLOW + 1, prefix, (symbol | np.uint64(256)) >> np.uint64(8 - bit)), value[gram])
-            # Shares above a node depend on whether the node itself was seen, so both cases are worked out.
-            fixed, rest = np.zeros(len(grams)), np.ones(len(grams))
-            alone, left = np.zeros(len(grams)), np.ones(len(grams))
-            for d, (slot, (own, seen)) in enumerate(zip(slots, estimates, strict=True)):
-                deeper = estimates[d + 1][1] if d < SHALLOW else np.zeros(len(grams), bool)
-                share = np.where(seen, self.own[slot], 0)
-                fixed, rest = fixed + rest * share * own, rest * (1 - share)
-                last = np.where(seen & ~deeper, 1, np.where(seen, self.own[slot], 0))
-                alone, left = alone + left * last * own, left * (1 - last)
-            alone += left * 0.5
-            total += np.log10(np.where(deep_seen, fixed[gram] + rest[gram] * deep, alone[gram]))
-        return np.bincount(owner, total, len(words))
+        weighed = self._weigh(bit)[0]
+        levels = self.levels[len(self.levels) - len(weighed):]
+        for (grams, _, up), (estimate, share, seen) in zip(reversed(levels), reversed(weighed), strict=True):
+            if before is None:
+                before = np.repeat([[0.0], [1.0], [0.5]], len(grams), axis=1)
+            elif grams is not levels[-1][0]:
+                before = before[:, up]
+            fixed, rest, alone = before
+            before = np.stack([fixed + rest * share * estimate, rest * (1 - share),
+                               np.where(seen, fixed + rest * estimate, alone)])
+        return before
+
+
+def shortened(grams: np.ndarray) -> np.ndarray:
+    """Grams without their farthest context byte."""
+    return grams >> np.uint64(16) << np.uint64(8) | grams & np.uint64(255)
+
+
+def grams_of(text: bytes, lengths: np.ndarray) -> np.ndarray:
+    """Each byte of the texts with the seven before it; a text's first bytes follow line ends."""
+    data = np.frombuffer(b"\n" * DEPTH + text.replace(b"\n ", b"\n" * (DEPTH + 1)), np.uint8)
+    windows = np.lib.stride_tricks.sliding_window_view(data, DEPTH + 1)
+    grams = np.empty(windows.shape, np.uint8)
+    grams[:, 0], grams[:, 1:] = windows[:, DEPTH], windows[:, :DEPTH]
+    sizes = np.stack([lengths, np.full(len(lengths), DEPTH)], axis=1).reshape(-1)[:-1]
+    return grams.view("<u8").reshape(-1)[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
+
+
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams in order, and each gram's place among them."""
+    coded = pa.array(grams).dictionary_encode()
+    different = coded.dictionary.to_numpy()
+    order = np.argsort(different)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return different[order], place[coded.indices.to_numpy()]
+
+
+def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers of the parts that keys are dealt to by a hash, each with the places of its keys in order."""
+    mixed = (keys ^ keys >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
+    part = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(33)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(places):
+            yield int(part[places[0]]), places
+
+
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _full(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, all their first bytes first, which compresses well."""
+    return _squeezed(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(data: bytes, kind: str = "<u8") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_full(data), np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
+
+
+def _times(part: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([_unpacked(t, "<i8") for t in part["times"]])
+
+
+def _merged(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams of all rows with their summed counts."""
+    grams, place = np.unique(np.concatenate([_unpacked(g) for g in part["grams"]]), return_inverse=True)
+    return grams, np.bincount(place, _times(part), len(grams)).astype(np.int64)
 
 
 def _chunks(docs: DataFrame, training: Column) -> DataFrame:
-    """Distinct words of chunks of documents, each with the documents that hold it; and each chunk's documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents in chunks of about 12 MB: words in lower case, a space after each, and a line end for each text."""
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), DOCUMENTS_PER_CHUNK):
-                part = batch.iloc[start:start + DOCUMENTS_PER_CHUNK]
-                codes: dict[bytes, int] = {b"": 0}
-                pairs, tokens = [], np.empty(len(part), np.int64)
-                for number, text in enumerate(part["text"]):
-                    words = text.lower().split()
-                    tokens[number] = len(words) + 1
-                    own = np.fromiter([codes.setdefault(w, len(codes)) for w in words], np.int64, len(words))
-                    code, n = np.unique(np.append(own, 0), return_counts=True)
-                    pairs.append(np.stack([code, np.full(len(code), number), n]))
-                code, number, n = np.concatenate(pairs, axis=1)
-                learned = np.bincount(code, n * part["training"].to_numpy()[number], len(codes)).astype(np.int64)
-                order = np.argsort(code, kind="stable")
-                number, n = number[order].astype("<u2"), n[order].astype("<u4")
-                ends = np.cumsum(np.bincount(code, minlength=len(codes))).tolist()
-                cuts = list(zip([0, *ends[:-1]], ends, strict=True))
-                chunk = uuid.uuid4().int >> 65
-                yield pd.DataFrame({"chunk": chunk, "word": list(codes), "train": learned,
-                                    "places": [number[a:b].tobytes() for a, b in cuts],
-                                    "times": [n[a:b].tobytes() for a, b in cuts],
-                                    "doc_ids": [part["doc_id"].astype("Int64").tolist()] + [None] * (len(codes) - 1),
-                                    "tokens": [tokens] + [None] * (len(codes) - 1)})
+            for _, part in batch.groupby(batch["text"].map(len).cumsum() // CHUNK_BYTES):
+                words = [[*text.lower().split(), b"\n"] for text in part["text"]]
+                texts = [b" ".join(w) for w in words]
+                yield pd.DataFrame({
+                    "chunk": [uuid.uuid4().int >> 65], "doc_ids": [part["doc_id"].astype("Int64").tolist()],
+                    "training": [part["training"].tolist()], "tokens": [list(map(len, words))],
+                    "lengths": [list(map(len, texts))], "text": [_squeezed(b" ".join(texts))]})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    return written(rows.mapInPandas(count, "chunk long, word binary, train long, places binary, times binary, "
-                                           "doc_ids array<long>, tokens array<long>"), "word-chunks")
+    return written(rows.mapInPandas(gather, "chunk long, doc_ids array<long>, training array<boolean>, "
+                                            "tokens array<long>, lengths array<long>, text binary"), "text-chunks")
 
 
-def _train(words: DataFrame, n_words: int) -> ContextTree:
-    """The context tree of all training words: counted in tasks, added up by blocks of slots."""
+def _different_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's different words, their hashes, and each word's place among them."""
+    coded = pa.array(text.split(b" "), pa.binary()).dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    return words, pd.util.hash_array(words, categorize=False), coded.indices.to_numpy()
+
+
+def _known_words(chunks: DataFrame, parts: int) -> DataFrame:
+    """How often training texts have each chunk's different words, as ``chunk, part, known``.
+
+    One row of each part also has its number of training words and of different ones.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = ContextTree()
         for batch in batches:
-            for at in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch.iloc[at:at + WORDS_AT_ONCE]
-                tree.add(part["word"].tolist(), part["train"].to_numpy(np.float64))
-        for at in range(0, tree.counts.shape[1], BLOCK):
-            cut = slice(at, at + BLOCK)
-            if tree.counts[:, cut].any():
-                yield pd.DataFrame({"at": [at], "counts": [tree.counts[:, cut].tobytes()],
-                                    "parent": [tree.parent[cut].tobytes()]})
+            for row in batch.itertuples():
+                words, hashes, place = _different_words(_full(row.text))
+                times = np.bincount(place, np.repeat(row.training, row.tokens), len(words)).astype("<i8")
+                yield pd.DataFrame([(part, row.chunk, _squeezed(b" ".join(words[at])), _packed(times[at]))
+                                    for part, at in _dealt(hashes, parts)], columns=["part", "chunk", "words", "times"])
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(c, np.float32).astype(np.float64) for c in part["counts"])
-        parent = np.max([np.frombuffer(p, np.int32) for p in part["parent"]], axis=0)
-        return pd.DataFrame({"at": part["at"].iloc[:1], "counts": [counts.astype(np.float32).tobytes()],
-                             "parent": [parent.tobytes()]})
+        words = [_full(w).split(b" ") for w in part["words"]]
+        place = pa.array([w for own in words for w in own], pa.binary()).dictionary_encode().indices.to_numpy()
+        known = np.bincount(place, _times(part)).astype("<i8")
+        each = np.split(known[place], np.cumsum(list(map(len, words)))[:-1])
+        rest = [0] * (len(part) - 1)
+        return pd.DataFrame({"chunk": part["chunk"], "part": part["part"], "known": list(map(_packed, each)),
+                             "tokens": [known.sum(), *rest], "distinct": [np.count_nonzero(known), *rest]})
+
+    words = chunks.select("chunk", "training", "tokens", "text").mapInPandas(
+        count, "part int, chunk long, words binary, times binary")
+    return written(words.groupBy("part").applyInPandas(
+        add, "chunk long, part int, known binary, tokens long, distinct long"), "known-words")
+
+
+def _gram_scores(chunks: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of each chunk's different grams, as ``chunk, part, scores``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                grams, place = _distinct(grams_of(_full(row.text), row.lengths))
+                times = np.bincount(place, np.repeat(row.training, row.lengths), len(grams)).astype("<i8")
+                yield pd.DataFrame([(part, row.chunk, _packed(grams[at]), _packed(times[at]))
+                                    for part, at in _dealt(grams, parts)], columns=["part", "chunk", "grams", "times"])
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        grams, times = _merged(part)
+        return pd.DataFrame([(home, _packed(grams[at]), _packed(times[at])) for home, at in _dealt(
+            grams >> np.uint64(64 - 8 * SHARED), parts)], columns=["home", "grams", "times"])
+
+    def gather(part: pd.DataFrame) -> pd.DataFrame:
+        grams, times = _merged(part)
+        return pd.DataFrame({"grams": [_packed(grams)], "times": [_packed(times)]})
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                tree = ContextTree(_unpacked(row.grams), _unpacked(row.times, "<i8"), DEPTH, SHARED)
+                grams, times, _ = tree.levels[-1]
+                yield pd.DataFrame({"grams": [_packed(grams)], "times": [_packed(times)],
+                                    "below": [tree.weighted().tobytes()]})
+
+    found = written(chunks.select("chunk", "training", "lengths", "text").mapInPandas(
+        count, "part int, chunk long, grams binary, times binary"), "chunk-grams")
+    pieces = found.groupBy("part").applyInPandas(merge, "home int, grams binary, times binary")
+    trees = written(pieces.groupBy("home").applyInPandas(gather, "grams binary, times binary"), "context-trees")
+    tops = list(trees.mapInPandas(weigh, "grams binary, times binary, below binary").toLocalIterator())
+    shared = chunks.sparkSession.sparkContext.broadcast(shared_contexts(
+        [(_unpacked(r["grams"]), _unpacked(r["times"], "<i8"), np.frombuffer(r["below"]).reshape(8, -1))
+         for r in tops]))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                grams = _unpacked(row.grams)
+                scores = score_grams(grams, _unpacked(row.times, "<i8"), *shared.value).astype("<f4")
+                yield pd.DataFrame([(part, _packed(grams[at]), _squeezed(scores[at].tobytes()))
+                                    for part, at in _dealt(grams, parts)], columns=["part", "grams", "scores"])
+
+    def look_up(wanted: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
+        grams = np.concatenate([_unpacked(g) for g in scored["grams"]])
+        order = np.argsort(grams)
+        grams, scores = grams[order], np.frombuffer(b"".join(map(_full, scored["scores"])), "<f4")[order]
+        return pd.DataFrame({"chunk": wanted["chunk"], "part": wanted["part"], "scores": [
+            _squeezed(scores[np.searchsorted(grams, _unpacked(g))].tobytes()) for g in wanted["grams"]]})
+
+    scored = trees.mapInPandas(score, "part int, grams binary, scores binary")
+    return found.select("part", "chunk", "grams").groupBy("part").cogroup(scored.groupBy("part")).applyInPandas(
+        look_up, "chunk long, part int, scores binary")
+
 
-    schema = "at long, counts binary, parent binary"
-    spread = words.where("train > 0").select("word", "train").repartition(parts_for(n_words, WORDS_PER_TASK))
-    tree = ContextTree()
-    for row in spread.mapInPandas(count, schema).groupBy("at").applyInPandas(add, schema).toLocalIterator():
-        cut = slice(row["at"], row["at"] + BLOCK)
-        tree.counts[:, cut] = np.frombuffer(row["counts"], np.float32).reshape(2, -1)
-        tree.parent[cut] = np.frombuffer(row["parent"], np.int32)
-    return tree.weigh()
+def shared_contexts(tops: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Grams of the longest contexts that all trees share, and their paths for each decision."""
+    if not tops:
+        return np.empty(0, np.uint64), np.empty((8, 3, 0))
+    grams, times, below = (np.concatenate(x, axis=-1) for x in zip(*tops, strict=True))
+    order = np.argsort(grams)
+    tree = ContextTree(grams[order], times[order], SHARED, 0, below[:, order])
+    return tree.levels[1][0], np.stack([tree.paths(bit) for bit in range(8)])
+
+
+def score_grams(grams: np.ndarray, times: np.ndarray, shared: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Log10 probability of each gram's last byte after its context, for all grams that share their nearest bytes."""
+    tree = ContextTree(grams, times, DEPTH, SHARED)
+    above = np.searchsorted(shared, shortened(tree.levels[-1][0]))
+    return sum(np.log10(tree.paths(bit, paths[bit][:, above])[2]) for bit in range(8))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -207,39 +309,39 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ASCII lower case and one end; null texts have only the end.  Returns
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
-    Documents are counted in chunks of up to 10,000: what travels is each chunk's
-    distinct words with the places they came from, so a frequent word moves once
-    a chunk.  All training words enter the tree, whose table has a fixed size.
+    The tree has every context of 0 to 7 bytes that the training texts have,
+    across words, each with its own exact counts.  A byte's probability depends on
+    it and the seven bytes before it only, so chunks of documents send their
+    different grams of eight bytes, which are counted, weighed and scored in
+    parts, and get back a score for each.
     """
-    spark = docs.sparkSession
     chunks = _chunks(docs, training)
-    words = written(chunks.groupBy("word").agg(F.sum("train").alias("train")), "words")
-    totals = words.agg(F.coalesce(F.sum("train"), F.lit(0)), F.count_if(F.col("train") > 0), F.count("*")).first()
-    tokens, distinct, every = totals
-    tree = spark.sparkContext.broadcast(_train(words, every))
-
-    def probability(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch.iloc[at:at + WORDS_AT_ONCE]
-                yield part.assign(score=tree.value.score(part["word"].tolist()))
-
-    scored = written(words.mapInPandas(probability, "word binary, train long, score double"), "word-scores")
+    size = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    parts = max(LEAST_PARTS, parts_for(size, BYTES_PER_PART))
+    words = _known_words(chunks, parts)
+    tokens, distinct = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    scores = _gram_scores(chunks, parts)
     smooth = tokens + PRIOR * (distinct + 1)
 
     def add_up(part: pd.DataFrame) -> pd.DataFrame:
-        head = part[part["doc_ids"].notna()].iloc[0]
-        place = np.frombuffer(b"".join(part["places"]), "<u2")
-        times = np.frombuffer(b"".join(part["times"]), "<u4").astype(np.float64)
-        reps = part["places"].map(len).to_numpy() // 2
-        known = np.repeat(part["known"].to_numpy(), reps)
-        n = len(head["doc_ids"])
+        head = part[part["text"].notna()].iloc[0]
+        n, text = len(head["doc_ids"]), _full(head["text"])
+        words, hashes, word = _different_words(text)
+        times, got = np.empty(len(words)), part[part["known"].notna()].set_index("part")["known"]
+        for number, at in _dealt(hashes, parts):
+            times[at] = _unpacked(got[number], "<i8")
+        known, owner = times[word], np.repeat(np.arange(n), head["tokens"])
+        grams, place = _distinct(grams_of(text, head["lengths"]))
+        score, got = np.empty(len(grams), np.float32), part[part["scores"].notna()].set_index("part")["scores"]
+        for number, at in _dealt(grams, parts):
+            score[at] = np.frombuffer(_full(got[number]), "<f4")
         return pd.DataFrame({
             "doc_id": pd.array(head["doc_ids"], "Int64"), "n_tokens": head["tokens"],
-            "n_known": np.bincount(place, times * (known > 0), n).astype(np.int64), "train_tokens": tokens,
-            "base_score": np.bincount(place, times * np.log10((known + PRIOR) / smooth), n),
-            "score": np.bincount(place, times * np.repeat(part["score"].to_numpy(), reps), n)})
+            "n_known": np.bincount(owner, known > 0, n).astype(np.int64), "train_tokens": tokens,
+            "base_score": np.bincount(owner, np.log10((known + PRIOR) / smooth), n),
+            "score": np.bincount(np.repeat(np.arange(n), head["lengths"]), score[place], n)})
 
-    known = scored.select("word", F.col("train").alias("known"), "score")
-    return chunks.drop("train").join(known, "word").groupBy("chunk").applyInPandas(
+    together = chunks.drop("training").unionByName(
+        words.select("chunk", "part", "known"), allowMissingColumns=True).unionByName(scores, allowMissingColumns=True)
+    return together.groupBy("chunk").applyInPandas(
         add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -152,12 +153,60 @@ def test_text_scores_match_counted_words(docs, rows):
     assert all(r.score < 0 for r in found)
 
 
-def test_context_tree_probabilities_sum_to_at_most_one():
-    tree = scoring.ContextTree()
-    tree.add([b"ab", b"ac", b""], np.array([5e5, 3e5, 2e5]))
-    tree.weigh()
-    every = [b"", *(bytes([a]) for a in range(33, 256)), *(bytes([a, b]) for a in range(33, 256) for b in range(33, 256))]
-    assert 0.9 < (10 ** tree.score(every)).sum() <= 1 + 1e-6
+def test_context_tree_matches_plain_recursion(spark):
+    made = ["ab abc ab", "abc ab ab b", "cab", "ab abc zab", "zab abc ab", ""]
+    texts = [b"\n" * 7 + b" ".join([*t.encode().split(), b"\n"]) for t in made]
+    counts = Counter()
+    for data in texts[:3]:
+        for at in range(7, len(data)):
+            for bit in range(8):
+                node, value = (data[at] | 256) >> 8 - bit, data[at] >> 7 - bit & 1
+                counts.update((data[at - d:at], node, value) for d in range(8))
+    nodes = {key[:2] for key in counts}
+
+    @cache
+    def weighted(context, node):
+        zeros, ones = counts[context, node, 0], counts[context, node, 1]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == 7:
+            return own, own
+        below = sum(weighted(c, n)[1] for c, n in nodes if n == node and len(c) == len(context) + 1 and c.endswith(context))
+        return own, np.logaddexp(own, below) - math.log(2)
+
+    def probability(before, node, value, depth=0):
+        context = before[7 - depth:]
+        own = (counts[context, node, value] + 0.5) / (counts[context, node, 0] + counts[context, node, 1] + 1)
+        if depth == 7 or (before[6 - depth:], node) not in nodes:
+            return own
+        share = math.exp(weighted(context, node)[0] - weighted(context, node)[1]) / 2
+        return share * own + (1 - share) * probability(before, node, value, depth + 1)
+
+    expected = [sum(math.log10(probability(data[at - 7:at], (data[at] | 256) >> 8 - bit, data[at] >> 7 - bit & 1))
+                    for at in range(7, len(data)) for bit in range(8)) for data in texts]
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score_texts(frame, F.col("doc_id") < 3).collect()}
+    assert [found[i] for i in range(6)] == pytest.approx(expected, abs=1e-4)
+    assert abs(found[3] - found[4]) > 0.01  # the same words in another order
+
+
+def test_context_tree_probabilities_sum_to_one():
+    every = np.arange(256, dtype=np.uint64)
+    contexts = [int.from_bytes(c[::-1], "big") << 8 for c in (b"\n\n\n ab ab", b"cab ab ", b"unseen!")]
+    contexts = [c & (1 << 64) - 1 for c in contexts]
+    grams = np.sort(np.concatenate([np.uint64(c) | every for c in contexts]))
+    times = np.random.default_rng(4).integers(0, 3, len(grams)) * np.isin(grams & np.uint64(255), [32, 97, 98])
+    times[grams >> np.uint64(8) == np.uint64(contexts[2] >> 8)] = 0
+    tree = scoring.ContextTree(grams, times, 7, 0)
+    scores = sum(np.log10(tree.paths(bit)[2]) for bit in range(8))
+    assert (10 ** scores).reshape(3, 256).sum(axis=1) == pytest.approx([1, 1, 1])
+
+
+def test_every_context_has_its_own_counts():
+    rng = np.random.default_rng(5)
+    grams = np.unique(rng.integers(0, 1 << 63, 600_000).astype(np.uint64))
+    tree = scoring.ContextTree(grams, np.ones(len(grams), np.int64), 7, 3)
+    assert [len(level[0]) for level in tree.levels[:2]] == [len(grams), len(np.unique(scoring.shortened(grams)))]
+    assert all(level[1].sum() == len(grams) for level in tree.levels)
 
 
 def test_toxicity_on_held_out_texts(spark):
