@@ -66,7 +66,8 @@ class ItemIndex:
                 self.block_max[term, block_of[item]] = max(self.block_max[term, block_of[item]], weight)
         self.threshold = []
         for item, own in enumerate(words):
-            lost = math.floor((1 - SIMILARITY) * max(1, len(own) - SHINGLE + 1))
+            # The small addition keeps whole numbers whole: 1 - 0.8 is a little below 0.2.
+            lost = math.floor((1 - SIMILARITY) * max(1, len(own) - SHINGLE + 1) + 1e-9)
             kept = sorted(self.impact[item].values())[:max(1, len(self.impact[item]) - lost)]
             self.threshold.append(0.999 * sum(kept))
         self.block_least = np.array([min(self.threshold[i] for i in b) for b in self.blocks], np.float32)

@@ -277,6 +277,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
 
 
+def test_benchmark_copies_right_at_the_bound_are_found():
+    item = [f"w{i}" for i in range(14)]
+    index = decontamination.ItemIndex([(1, item, [])])
+    assert [m[0] for m in index.matches(item[:12])] == [1]  # 8 of 10 shingles
+    assert not list(index.matches(item[:11]))
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: packing.pack_documents(d, tokenizer("byte_bpe_50k.json"), 64, 2), simhash.near_duplicates,
     lambda d: token_codes.read_documents(token_codes.write_token_segments(d, tokenizer("word_bpe_49k.json"), 1)),
