@@ -73,7 +73,7 @@ class ItemIndex:
         self.block_least = np.array([min(self.threshold[i] for i in b) for b in self.blocks], np.float32)
 
     def matches(self, words: list[str]) -> Iterator[tuple[int, float, float, float, float]]:
-        """``item_id``, score, and overlaps of all, question and answer shingles for each item in a text."""
+        """``item_id``, score, and overlaps of all shingles, question words and answer words for each item in a text."""
         if not self.ids:
             return
         known = np.fromiter((self.terms.get(w, -1) for w in words), np.int64, len(words))
@@ -100,8 +100,7 @@ class ItemIndex:
                 if shingles is None:
                     shingles = _shingles(here)
                 whole = _overlap(self.question[item] + self.answer[item], here, shingles)
-                question = _overlap(self.question[item], here, shingles)
-                answer = _overlap(self.answer[item], here, shingles)
+                question, answer = _shared_words(self.question[item], here), _shared_words(self.answer[item], here)
                 if whole >= SIMILARITY and min(question, answer) >= PART_SIMILARITY:
                     found[item] = max(found.get(item, ()), (score, whole, question, answer))
         for item, values in sorted(found.items()):
@@ -112,11 +111,19 @@ def _shingles(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE)), strict=False))
 
 
-def _overlap(part: list[str], words: list[str], shingles: set) -> float:
-    """Share of a part's shingles in a passage; of its words where it is too short for one; 1 for no words."""
-    if len(part) >= SHINGLE:
-        own = _shingles(part)
+def _overlap(item: list[str], words: list[str], shingles: set) -> float:
+    """Share of an item's shingles in a passage; of its words where it is too short for one."""
+    if len(item) >= SHINGLE:
+        own = _shingles(item)
         return len(own & shingles) / len(own)
+    return _shared_words(item, words)
+
+
+def _shared_words(part: list[str], words: list[str]) -> float:
+    """Share of a part's different words in a passage; 1 for no words.
+
+    One changed word can take every shingle of a short answer, but only one of its words.
+    """
     return len(set(part) & set(words)) / len(set(part)) if part else 1.0
 
 
@@ -125,7 +132,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every passage of every document is a query on the index; an item counts
     when the passage holds at least 80% of its five-word shingles and half of
-    those of its question and of its answer.  The last sentence of an item is taken as its
+    the words of its question and of its answer.  The last sentence of an item is taken as its
     answer.  Items are indexed in shards of 20,000, each searched by all
     documents, so memory stays bounded for any benchmark.  Items without words match nothing;
     shorter ones are compared by words.  Equal items are each reported; null texts match nothing.

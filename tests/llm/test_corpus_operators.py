@@ -284,6 +284,14 @@ def test_benchmark_copies_right_at_the_bound_are_found():
     assert not list(index.matches(item[:11]))
 
 
+def test_benchmark_copies_with_any_one_word_changed_are_found():
+    question, answer = [f"q{i}" for i in range(30)], [f"a{i}" for i in range(7)]
+    index = decontamination.ItemIndex([(1, question, answer)])
+    for at in range(len(answer)):
+        assert [m[0] for m in index.matches(question + answer[:at] + ["other"] + answer[at + 1:])] == [1]
+    assert not list(index.matches(question + ["other"] * 7))
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: packing.pack_documents(d, tokenizer("byte_bpe_50k.json"), 64, 2), simhash.near_duplicates,
     lambda d: token_codes.read_documents(token_codes.write_token_segments(d, tokenizer("word_bpe_49k.json"), 1)),
