@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import (decontamination, licenses, packing, personal_data, projections, repeats, scoring,
+from runnel.llm import (decontamination, exact_copies, licenses, packing, personal_data, projections, repeats, scoring,
                         simhash, token_codes, toxicity)
 from runnel.sources.tables import read_table
 
@@ -81,3 +81,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return scoring.score_texts(read_table(spark, folder, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def exact_copies_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, and which of them is kept."""
+    docs = read_table(spark, folder, "documents")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return exact_copies.mark_exact_copies(docs.select("doc_id", "text", digest.alias("text_sha256")), ["text_sha256"])
