@@ -5,17 +5,22 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runnel.llm.common import parts_for
+
 SHINGLE = 5
 SIMILARITY = 0.8
 PART_SIMILARITY = 0.5
-ITEMS_PER_SHARD = 20_000
+ITEMS_PER_SHARD = 5_000
 ITEMS_PER_BLOCK = 16
+MAXIMA_AT_ONCE = 4_000_000
 K1, B = 1.2, 0.75
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"(?<=[.?!])\s+|\n+")
@@ -72,6 +77,17 @@ class ItemIndex:
             self.threshold.append(0.999 * sum(kept))
         self.block_least = np.array([min(self.threshold[i] for i in b) for b in self.blocks], np.float32)
 
+    def _promising(self, term: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passages and blocks whose largest impacts add up to a threshold of the block, some passages at a time."""
+        at = 0
+        while at < len(first):
+            to = max(at + 1, int(np.searchsorted(first, first[at] + MAXIMA_AT_ONCE // len(self.blocks))))
+            end = first[to] if to < len(first) else len(term)
+            ceiling = np.add.reduceat(self.block_max[term[first[at]:end]], first[at:to] - first[at], axis=0)
+            for row, block in np.argwhere(ceiling >= self.block_least):
+                yield at + int(row), int(block)
+            at = to
+
     def matches(self, words: list[str]) -> Iterator[tuple[int, float, float, float, float]]:
         """``item_id``, score, and overlaps of all shingles, question words and answer words for each item in a text."""
         if not self.ids:
@@ -87,8 +103,7 @@ class ItemIndex:
         pairs = np.unique(places * len(self.terms) + np.tile(known[at], 2))
         passage, term = np.divmod(pairs, len(self.terms))
         first = np.flatnonzero(np.diff(passage, prepend=passage[0] - 1))
-        ceiling = np.add.reduceat(self.block_max[term], first, axis=0)
-        for row, block in np.argwhere(ceiling >= self.block_least):
+        for row, block in self._promising(term, first):
             begin = int(passage[first[row]]) * stride
             here = words[max(0, begin):begin + 2 * stride]
             terms = set(term[first[row]:first[row + 1] if row + 1 < len(first) else None].tolist())
@@ -127,34 +142,54 @@ def _shared_words(part: list[str], words: list[str]) -> float:
     return len(set(part) & set(words)) / len(set(part)) if part else 1.0
 
 
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast indexes of about 5,000 items each, dealt by a hash, whatever their ids."""
+    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    shards = parts_for(items.count(), ITEMS_PER_SHARD)
+    for shard in range(shards):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text")
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(
+            [(r["item_id"], *parts) for r in rows.toLocalIterator() if any(parts := question_and_answer(r["text"]))]))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, score, overlap, question_overlap, answer_overlap``.
 
     Every passage of every document is a query on the index; an item counts
     when the passage holds at least 80% of its five-word shingles and half of
     the words of its question and of its answer.  The last sentence of an item is taken as its
-    answer.  Items are indexed in shards of 20,000, each searched by all
-    documents, so memory stays bounded for any benchmark.  Items without words match nothing;
+    answer.  Items are indexed in shards of about 5,000, each searched by all
+    documents, so memory stays bounded for any benchmark.  Items without id or words match nothing;
     shorter ones are compared by words.  Equal items are each reported; null texts match nothing.
+    An empty table on either side gives an empty result.
     """
     schema = ("doc_id long, item_id long, score double, overlap double, question_overlap double, "
               "answer_overlap double")
-    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    bounds = [row[0] for row in items.groupBy(F.floor(F.col("item_id") / ITEMS_PER_SHARD).alias("s")).agg(
-        F.count("*")).orderBy("s").collect()]
-    found = None
-    for shard in bounds or [0]:
-        rows = items.where(F.floor(F.col("item_id") / ITEMS_PER_SHARD) == shard).distinct().orderBy("item_id", "text")
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(
-            [(r["item_id"], *parts) for r in rows.toLocalIterator() if any(parts := question_and_answer(r["text"]))]))
 
-        def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
+    def searched(index: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                         for match in index.value.matches(_words(text))]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "overlap", "question_overlap",
                                                   "answer_overlap"])
 
-        hits = docs.select("doc_id", "text").where("text is not null").mapInPandas(search, schema)
-        found = hits if found is None else found.unionByName(hits)
-    return found
+        return docs.select("doc_id", "text").where("text is not null").mapInPandas(search, schema)
+
+    return reduce(DataFrame.unionByName, map(searched, _indexes(benchmark)))
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no item by the rules of :func:`contaminated`.
+
+    Every row is judged by its own text, so null and repeated ids don't matter
+    and no text is moved.
+    """
+    def clean(index: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def judged(texts: pd.Series) -> pd.Series:
+            return pd.Series([next(index.value.matches(_words(text)), None) is None for text in texts], dtype=bool)
+
+        return judged("text")
+
+    return reduce(DataFrame.where, map(clean, _indexes(benchmark)), docs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    # An address can only begin where a run of digits does; all later starts fail alike.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-ADDRESS_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
+LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+SMALL_NUMBER = re.compile(r"0*[0-9]{1,3}")
 SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api_?key)\s*[=:]\s*[\"']?([A-Za-z0-9+/_-]{16,})")
 DIGITS_OR_AT = re.compile(r"[0-9]+|@")
 TOKEN = re.compile(r"\S+")
@@ -37,9 +40,13 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
 
 
+def _to_255(part: str) -> bool:
+    return bool(SMALL_NUMBER.fullmatch(part)) and int(part[-3:]) <= 255
+
+
 def _holds(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(_to_255(p) for p in found.split("."))
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
@@ -48,16 +55,15 @@ def _holds(kind: str, found: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, end, kind number)`` of every pattern match that passes its check, in order of start and kind."""
-    spans = []
-    if "@" in text:
-        at = 0
-        while (sign := text.find("@", at)) >= 0:
-            # Only the run of address characters around an @ can hold an address.
-            begin = sign
-            while begin > at and ADDRESS_RUN.match(text[begin - 1]):
-                begin -= 1
-            at = ADDRESS_RUN.match(text, sign).end()
-            spans += [(m.start(), m.end(), 0) for m in PATTERNS["email"].finditer(text, begin, at)]
+    spans, free, sign = [], 0, text.find("@")
+    while sign >= 0:
+        host, begin = HOST.match(text, sign), sign
+        while host and begin > free and text[begin - 1] in LOCAL_PART:
+            begin -= 1
+        if begin < sign:
+            free = host.end()
+            spans.append((begin, free, 0))
+        sign = text.find("@", max(free, sign + 1))
     for number, kind in enumerate(BASE_KINDS[1:], 1):
         if kind != "phone" or "+" in text:
             spans += [(m.start(), m.end(), number) for m in PATTERNS[kind].finditer(text) if _holds(kind, m.group())]
@@ -98,7 +104,7 @@ def _features(text: str, tokens: list[tuple[int, int]], first: int, last: int) -
     ends = text[slice(*tokens[first])], text[slice(*tokens[last])]
     return np.array([
         1, "@" in span, bool(re.search(r"\w@[\w-]+\.\w", span)), span[:1] == "+", len(parts) == 4,
-        len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts), 7 <= n <= 9,
+        len(parts) == 4 and all(len(p) < 4 and _to_255(p) for p in parts), 7 <= n <= 9,
         10 <= n <= 13, 14 <= n <= 19, 14 <= n <= 19 and luhn(digits), n > 19, letters > n,
         n >= 4 and letters >= 2 and len(span) >= 16 and span.isalnum(),
         not all(any(c.isdigit() for c in e) for e in ends), first == last, " " in span, "(" in span,
@@ -190,8 +196,8 @@ def fit_on_sample(docs: DataFrame) -> SpanField:
     patterns, so it also knows their variants.
     """
     share = int(1_000_000 * SAMPLE_DOCUMENTS / max(1, docs.count())) + 1
-    rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).where(
-        F.rlike("text", F.lit("[0-9@]"))).select("doc_id", "text").orderBy("doc_id").toPandas()
+    rows = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share).where(
+        F.rlike("text", F.lit("[0-9@]"))).select("doc_id", "text").orderBy("doc_id", "text").toPandas()
     examples = [e for text in rows["text"] for e in _examples(text)]
     rng = np.random.default_rng(0)
     return SpanField().fit([examples[i] for i in rng.permutation(len(examples))[:SAMPLE_REGIONS]])
