@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.operators.accumulate import accumulate_windows
+from runnel.operators.activity import CoveredTime
 from runnel.operators.batching import emit_full_batches as _emit_full_batches
 from runnel.operators.running import (count_trigger as _count_trigger, running_by_subkey as _running_by_subkey,
                                       running_history as _running_history, running_mean,
@@ -238,8 +240,34 @@ def arrival_delay_by_host(spark: SparkSession, folder: str) -> DataFrame:
         F.max("delay").alias("max_us"))
 
 
+def host_active_time(spark: SparkSession, folder: str, active: str = "10 seconds") -> DataFrame:
+    """How long each host was active in every hour, in microseconds.
+
+    A record keeps its host active for ``active`` from its event time on, or to
+    the end of its hour; time covered twice counts once.  Redelivered copies
+    cover the same time, so they need no dropping.
+    """
+    records = events(spark, folder, "source", "event_time").withColumns({
+        "begin": F.unix_micros("event_time"), "hour_end": F.unix_micros(F.window("event_time", "1 hour").getField("end")),
+        "stop": F.unix_micros(F.col("event_time") + F.expr(f"INTERVAL {active}"))})
+    spans = records.select("source", "event_time", "begin", F.least("stop", "hour_end").alias("end"))
+    return accumulate_windows(spans, ["source"], "event_time", "1 hour", ["begin", "end"], CoveredTime(),
+                              "active_us", "bigint").drop("window_end")
+
+
 # ---------------------------------------------------------------- reference SQL
 
+HOST_ACTIVE_TIME_SQL = """
+WITH s AS (
+  SELECT source, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, epoch_us(event_time) AS b,
+         least(epoch_us(event_time) + 10000000, epoch_us(time_bucket(INTERVAL 1 HOUR, event_time)) + 3600000000) AS e
+  FROM word_events WHERE event_time IS NOT NULL),
+r AS (SELECT *, max(e) OVER (PARTITION BY source, window_start ORDER BY b, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM s)
+SELECT source, window_start, CAST(sum(greatest(e - greatest(b, coalesce(reach, b)), 0)) AS BIGINT) AS active_us
+FROM r GROUP BY source, window_start
+"""
+
 ARRIVAL_DELAY_BY_HOST_SQL = """
 WITH d AS (
   SELECT any_value(source) AS source, epoch_us(any_value(ingest_time)) - epoch_us(any_value(event_time)) AS delay
