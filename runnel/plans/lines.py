@@ -366,6 +366,12 @@ FROM t {where} GROUP BY ALL
 TUMBLING_WORD_COUNT_SQL = TOKENS_RUNS_SQL + _TUMBLE.format(t="epoch_us(received_at)", where="")
 SENT_TIME_TUMBLING_WORD_COUNT_SQL = TOKENS_RUNS_SQL + _TUMBLE.format(t="epoch_us(sent_at)",
                                                                      where="WHERE sent_at IS NOT NULL")
+TOP_WORDS_PER_MINUTE_SQL = TOKENS_RUNS_SQL + """
+, m AS (SELECT word, make_timestamp((epoch_us(received_at) // 60000000) * 60000000) AS minute_start, count(*) AS cnt
+        FROM t GROUP BY ALL),
+p AS (SELECT *, CAST(row_number() OVER (PARTITION BY minute_start ORDER BY cnt DESC, encode(word)) AS INT) AS place FROM m)
+SELECT minute_start, place, word, cnt FROM p WHERE place <= 10
+"""
 SLIDING_WORD_COUNT_SQL = TOKENS_RUNS_SQL + """
 , x AS (SELECT word, (epoch_us(received_at) // 5000000) * 5000000 - k * 5000000 AS s
         FROM t, (SELECT unnest([0, 1]) AS k))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.binary import utf8_text
@@ -25,10 +25,11 @@ from runnel.sinks.files import read_time_buckets, with_time_bucket
 from runnel.sinks.kafka import keyed_messages
 from runnel.sources.lines import stream_lines
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.jobs import (changed_word_totals, count_trigger_word_count_stream,
+from runnel.streaming.jobs import (LINE_ORDER, changed_word_totals, count_trigger_word_count_stream,
                                    running_word_counts_stream, stream_tokens, ttl_word_count_stream)
 from runnel.streaming.runner import (StatePartitions, full_batch_release_sink, latest_per_key,
-                                     run_batches_to_table, run_to_files, run_with_sink)
+                                     run_batches_to_table, run_to_files, run_with_sink, running_totals_sink,
+                                     table_sink)
 from runnel.streaming.state import count_trigger_state, running_state
 from runnel.streaming.windows import split_outputs, wall_clock_windows, windows_with_late_rows
 
@@ -162,17 +163,25 @@ def wall_clock_idle_close(spark: SparkSession, folder: str) -> DataFrame:
         "word", "window_start", "window_end", F.col("records").alias("cnt"))
 
 
+# Default time that a line may arrive behind the latest seen and still count; also how long
+# a line id is remembered for dropping re-reads (at least the window size, so
+# a re-read is either dropped as a copy or dropped as late, never counted).
+LINE_DELAY = "30 seconds"
+
+
 # ---------------------------------------------------------------- restartable runs
 #
 # Each ``run_*`` function below is one run of a restartable job: it reads the
-# Parquet files in ``source`` as a stream (one micro-batch per file, in file
-# order), continues from the checkpoint in ``job`` if there is one, and stops
+# Parquet files in ``source`` as a stream (one micro-batch, or several of
+# ``files_per_trigger`` files in file order), continues from the checkpoint in ``job`` if there is one, and stops
 # when the files present are consumed.  Running it again after more files
 # have arrived resumes where it stopped.  ``read_*`` reads the job's output.
 
-def _source(spark: SparkSession, source: str, *cols: str) -> DataFrame:
-    schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
+def _source(spark: SparkSession, source: str, *cols: str, files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    stream = reader.parquet(source)
     return stream.select(*cols) if cols else stream
 
 
@@ -180,26 +189,60 @@ def _paths(job: str) -> tuple[str, str]:
     return os.path.join(job, "out"), os.path.join(job, "checkpoint")
 
 
-def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str = "value",
-                           collapse: bool = True) -> None:
-    """Running ``(word, cnt)`` per token occurrence of a line stream, in keyed state of shape ``kind``."""
+def _line_time_bucket(seconds: int = 600) -> Column:
+    """Ten-minute stretches of receive time, which spread a hot word over tasks; -1 for totals from before."""
+    return F.coalesce(F.floor(F.unix_seconds("received_at") / seconds).cast("long"), F.lit(-1).cast("long"))
+
+
+def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str = "value", collapse: bool = True,
+                           show: bool = False, files_per_trigger: int | None = None) -> None:
+    """Running ``(word, cnt)`` per token occurrence of a line stream.
+
+    With ``kind="value"`` the totals lie in a table that each micro-batch
+    brings up to date; the other kinds keep keyed state of that shape.  ``show``
+    prints every row.
+    """
     out, ckpt = _paths(job)
-    lines = _source(spark, source, "line_id", "received_at", "value")
-    run_to_files(running_word_counts_stream(lines, kind, collapse), out, ckpt)
+    lines = _source(spark, source, "line_id", "received_at", "value", files_per_trigger=files_per_trigger)
+    if kind == "value":
+        sink = running_totals_sink(out, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket, show=show)
+        run_with_sink(stream_tokens(lines, collapse), sink, ckpt)
+    else:
+        run_with_sink(running_word_counts_stream(lines, kind, collapse), table_sink(out, show), ckpt)
 
 
-def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds: float = 5.0) -> None:
+def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds: float = 5.0, show: bool = False) -> None:
     """Running count per word whose state expires after ``ttl_seconds`` without the word."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    run_to_files(ttl_word_count_stream(lines, ttl_seconds), out, ckpt)
+    run_with_sink(ttl_word_count_stream(lines, ttl_seconds), table_sink(out, show), ckpt)
 
 
-def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
+def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n: int = 3, show: bool = False) -> None:
     """At every ``n``-th occurrence of a word, its count so far."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    run_to_files(count_trigger_word_count_stream(lines, n), out, ckpt)
+    run_with_sink(count_trigger_word_count_stream(lines, n), table_sink(out, show), ckpt)
+
+
+def run_top_words(spark: SparkSession, source: str, job: str, places: int = 10, delay: str = LINE_DELAY,
+                  show: bool = False) -> None:
+    """The most frequent words of every minute, written once, when the minute closes.
+
+    ``minute_start, place, word, cnt``; ties go to the word that sorts first.
+    All counts of a minute leave the window step in the same micro-batch, which
+    then ranks them.  Each task keeps its own best before they meet, so a busy
+    minute isn't gathered in one task.  ``delay`` is how far a line may arrive
+    behind the latest seen and surely count.
+    """
+    def best(closed: DataFrame) -> DataFrame:
+        order = Window.partitionBy("window_start").orderBy(F.desc("cnt"), "word")
+        return closed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places).select(
+            F.col("window_start").alias("minute_start"), "place", "word", "cnt")
+
+    counts = tumbling(_timed_line_tokens(spark, source, delay), ["word"], "received_at", "1 minute", {"cnt": F.count(F.lit(1))})
+    out, ckpt = _paths(job)
+    run_with_sink(counts, table_sink(out, show, best), ckpt)
 
 
 def run_buffered_word_count(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
@@ -254,12 +297,6 @@ def read_output(spark: SparkSession, job: str) -> DataFrame:
     return spark.read.parquet(_paths(job)[0])
 
 
-# Default time that a line may arrive behind the latest seen and still count; also how long
-# a line id is remembered for dropping re-reads (at least the window size, so
-# a re-read is either dropped as a copy or dropped as late, never counted).
-LINE_DELAY = "30 seconds"
-
-
 def _timed_line_tokens(spark: SparkSession, source: str, delay: str) -> DataFrame:
     lines = (_source(spark, source, "line_id", "received_at", "value")
              .withWatermark("received_at", delay)
@@ -268,7 +305,7 @@ def _timed_line_tokens(spark: SparkSession, source: str, delay: str) -> DataFram
 
 
 def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: str = "tumbling",
-                            delay: str = LINE_DELAY) -> None:
+                            delay: str = LINE_DELAY, show: bool = False) -> None:
     """Word counts per window of receive time, each window written once when the watermark passes its end.
 
     ``shape``: ``tumbling`` (10 s), ``sliding`` (10 s every 5 s), ``session``
@@ -293,7 +330,7 @@ def run_windowed_word_count(spark: SparkSession, source: str, job: str, shape: s
     else:
         raise ValueError(f"unknown window shape {shape!r}")
     out, ckpt = _paths(job)
-    run_to_files(res, out, ckpt)
+    run_with_sink(res, table_sink(out, show), ckpt)
 
 
 def run_windowed_counts_to_buckets(spark: SparkSession, source: str, job: str,
@@ -341,7 +378,7 @@ def run_event_time_windows(spark: SparkSession, source: str, job: str, shape: st
     # Copies are dropped before the watermark is defined, so that only the
     # window operator decides what is late: a record is dropped only when its
     # window has been written.
-    records = (_source(spark, source, "event_id", "word", "cnt", "event_time")
+    records = (_source(spark, source, "event_id", "word", "cnt", "event_time", files_per_trigger=1)
                .where(F.col("event_time").isNotNull())
                .dropDuplicates(["event_id"])
                .withWatermark("event_time", delay))

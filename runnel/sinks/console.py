@@ -6,6 +6,8 @@ Printing pulls rows to the driver, so it is meant for trying jobs by hand;
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,8 @@ def print_rows(df: DataFrame) -> None:
     """Print every row where it is computed, to the workers' standard output; none travels to the driver."""
     def show(rows) -> None:
         for row in rows:
-            print(*row, sep=",", flush=False)
+            print(*row, sep=",")
+        sys.stdout.flush()
 
     df.foreachPartition(show)
 

@@ -8,11 +8,15 @@ checkpoint continues from there, which is how a stopped job resumes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.operators.prefix import Prefix, order_buckets, prefix_scan
+from runnel.sinks.console import print_rows
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -98,6 +102,59 @@ def run_batches_to_table(df: DataFrame, path: str, checkpoint: str, output_mode:
     _finish(query, timeout)
 
 
+def table_sink(path: str, show: bool = False, rank: Callable[[DataFrame], DataFrame] | None = None
+               ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch's rows under ``path/batch_id=<n>``.
+
+    A micro-batch repeated after a failure replaces its first attempt.
+    ``rank`` changes the rows first.  With ``show`` every written row is also
+    printed, on the worker that reads it.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        here = os.path.join(path, f"batch_id={batch_id}")
+        (rank(batch) if rank else batch).write.mode("overwrite").parquet(here)
+        if show:
+            print_rows(batch.sparkSession.read.parquet(here))
+
+    return sink
+
+
+def running_totals_sink(path: str, totals_path: str, keys: Sequence[str], order: Sequence[str], bucket: Callable[[], Column],
+                        value: str | None = None, out: str = "cnt", show: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that gives every row its key's total so far, over all micro-batches.
+
+    The totals of all keys lie in a table, ``totals_path/batch_id=<n>`` after
+    micro-batch ``n``.  They enter the next micro-batch as rows that come
+    before all others, and one prefix scan adds up: nothing is looked up key by
+    key, and ``bucket`` (rising with ``order``, -1 for nulls) spreads a hot key
+    over several tasks.  ``value`` names the column to add; without one, rows
+    are counted.  Each micro-batch writes only folders of its own, so one
+    repeated after a failure gives the same result.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*keys, *order, (F.col(value) if value else F.lit(1)).cast("long").alias("_add"),
+                            F.lit(True).alias("_new"))
+        before = None
+        if batch_id > 0:
+            before = spark.read.parquet(os.path.join(totals_path, f"batch_id={batch_id - 1}")).select(*keys, out)
+            rows = rows.unionByName(before.select(*keys, F.col(out).alias("_add"), F.lit(False).alias("_new")),
+                                    allowMissingColumns=True)
+        here = os.path.join(path, f"batch_id={batch_id}")
+        scanned = prefix_scan(rows, keys, order, {out: Prefix("sum", F.col("_add"))}, bucket())
+        scanned.where("_new").select(*keys, *order, out).write.mode("overwrite").parquet(here)
+        written = spark.read.schema(scanned.select(*keys, *order, out).schema).parquet(here)
+        latest = written.groupBy(*keys).agg(F.max_by(out, F.struct(*order)).alias(out), F.lit(1).alias("_age"))
+        if before is not None:
+            latest = latest.unionByName(before.withColumn("_age", F.lit(0))).groupBy(*keys).agg(
+                F.max_by(out, "_age").alias(out), F.lit(1).alias("_age"))
+        latest.select(*keys, out).write.mode("overwrite").parquet(os.path.join(totals_path, f"batch_id={batch_id}"))
+        if show:
+            print_rows(written.select(*keys, out))
+
+    return sink
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """From batches written by :func:`run_batches_to_table`, each key's row of the latest batch."""
     batches = spark.read.parquet(path)
@@ -118,10 +175,6 @@ def full_batch_release_sink(path: str, remainder_path: str, order: Sequence[str]
     :mod:`runnel.operators.prefix` (buckets of the first order column, sized
     to the micro-batch), so a large micro-batch is not numbered in one task.
     """
-    import os
-
-    from runnel.operators.prefix import Prefix, order_buckets, prefix_scan
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = batch.columns
