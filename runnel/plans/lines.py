@@ -27,7 +27,8 @@ from runnel.plans.common import (LINE_ORDER, LINE_TOKEN_ID, distinct_lines, line
 from runnel.session import new_job_folder
 from runnel.sinks.files import (read_csv, read_time_buckets, with_time_bucket, write_csv, write_text,
                                 write_time_buckets)
-from runnel.sinks.kafka import keyed_messages
+from runnel.sinks.kafka import keyed_messages, value_messages
+from runnel.sinks.messages import publish, read_messages
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
@@ -283,14 +284,16 @@ def published_counts(totals: DataFrame, word: str = "word", total: str = "cnt")
 
 def word_count_topic_values(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts as keyless ``word->n`` messages: the distinct values published."""
-    pairs = published_counts(word_totals(spark, folder))
-    return pairs.select(format_arrow_pair("word", "cnt").alias("value"))
+    pairs, log = published_counts(word_totals(spark, folder)), new_job_folder(spark, "word-count-values")
+    publish(value_messages(pairs, format_arrow_pair("word", "cnt")), log)
+    return read_messages(spark, log).select(F.col("value").cast("string").alias("value"))
 
 
 def word_count_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts as keyed messages (word, count text) for the per-record topic."""
-    pairs = published_counts(word_totals(spark, folder))
-    return keyed_messages(pairs, "word", "cnt", F.lit(COUNTS_TOPIC))
+    pairs, log = published_counts(word_totals(spark, folder)), new_job_folder(spark, "word-count-records")
+    publish(keyed_messages(pairs, "word", "cnt", F.lit(COUNTS_TOPIC)), log)
+    return read_messages(spark, log).select("key", "value", "topic")
 
 
 def windowed_counts_to_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ from runnel.operators.windows import (gap_when_contains, session, sliding, tumbl
                                       window_reduce)
 from runnel.session import new_job_folder
 from runnel.sinks.files import read_time_buckets, with_time_bucket
-from runnel.sinks.kafka import keyed_messages
+from runnel.sinks.kafka import keyed_messages, value_messages
+from runnel.sinks.messages import publish_batches
 from runnel.sources.lines import stream_lines
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.jobs import (LINE_ORDER, changed_word_totals, count_trigger_word_count_stream,
@@ -81,15 +82,14 @@ def event_time_session_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def lines_from_folder(spark: SparkSession, text_folder: str) -> DataFrame:
-    """Lines of the text files in ``text_folder``, read as a stream into a table and read back.
+def lines_from_folder(spark: SparkSession, text_folder: str, job: str) -> DataFrame:
+    """All lines that the text files in ``text_folder`` have brought so far, as a table.
 
-    The stream's checkpoint records which files were read, so a restarted run
-    reads only files that arrived since.
+    The checkpoint in ``job`` remembers which files were read, so each run reads
+    only those that have arrived since the last.
     """
-    job = new_job_folder(spark, "lines-from-files")
-    out = os.path.join(job, "out")
-    run_to_files(stream_lines(spark, text_folder), out, os.path.join(job, "checkpoint"))
+    out, ckpt = os.path.join(job, "out"), os.path.join(job, "checkpoint")
+    run_to_files(stream_lines(spark, text_folder), out, ckpt)
     return spark.read.parquet(out)
 
 
@@ -278,18 +278,27 @@ def run_event_full_batches(spark: SparkSession, source: str, job: str, n: int =
 
 
 def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str = "wordstream-in") -> None:
-    """Running word count over a topic's values, published as ``word->n`` messages.
-
-    The message sink here is a file table of the ``value`` column a Kafka
-    writer would publish (see :func:`runnel.sinks.kafka.stream_to_topic`).
-    """
+    """Running word count over a topic's values, published as ``word->n`` messages to the log ``<job>/messages``."""
     out, ckpt = _paths(job)
     records = (_source(spark, source, "topic", "partition", "offset", "value").where(F.col("topic") == topic)
                .dropDuplicates(["topic", "partition", "offset"]))
     toks = tokenize(records.select("partition", "offset", utf8_text("value").alias("value")), "value",
                     token="word")
-    counts = running_state(toks, ["word"], ["partition", "offset", "pos"], None, "value", "cnt")
-    run_to_files(counts.select(format_arrow_pair("word", "cnt").alias("value")), out, ckpt)
+    count = running_totals_sink(out, os.path.join(job, "totals"), ["word"], ["partition", "offset", "pos"], _offset_bucket)
+    publish = publish_batches(os.path.join(job, "messages"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        count(batch, batch_id)
+        counted = spark.read.parquet(os.path.join(out, f"batch_id={batch_id}"))
+        publish(value_messages(counted, format_arrow_pair("word", "cnt")), batch_id)
+
+    run_with_sink(toks, sink, ckpt)
+
+
+def _offset_bucket(offsets: int = 1_000_000) -> Column:
+    """Stretches of a partition's offsets, rising with partition and offset; -1 for totals from before."""
+    return F.coalesce(F.shiftleft(F.col("partition").cast("long"), 40) + F.floor(F.col("offset") / offsets),
+                      F.lit(-1)).cast("long")
 
 
 def read_output(spark: SparkSession, job: str) -> DataFrame:
@@ -356,15 +365,13 @@ def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str,
     """10-second window counts as messages, each written once when its window closes.
 
     Key: the window start as ISO-8601 UTC text; value: ``word->cnt``; both
-    UTF-8.  The rows are those :func:`runnel.sinks.kafka.stream_to_topic`
-    publishes; here they go to a file table.  ``delay`` is how far a line may
-    arrive behind the latest seen and surely count.
+    UTF-8.  They are published to the log ``<job>/messages``.  ``delay`` is how
+    far a line may arrive behind the latest seen and surely count.
     """
     tokens = _timed_line_tokens(spark, source, delay)
     counts = tumbling(tokens, ["word"], "received_at", WINDOW, {"cnt": F.count(F.lit(1))})
     messages = keyed_messages(counts, iso_utc_text("window_start"), format_arrow_pair("word", "cnt"))
-    out, ckpt = _paths(job)
-    run_to_files(messages, out, ckpt)
+    run_with_sink(messages, publish_batches(os.path.join(job, "messages")), _paths(job)[1])
 
 
 def run_event_time_windows(spark: SparkSession, source: str, job: str, shape: str = "tumbling",

@@ -72,12 +72,13 @@ def _micros(series: pd.Series, zone: str) -> np.ndarray:
     return ts.dt.tz_convert("UTC").dt.as_unit("us").astype("int64").to_numpy()
 
 
-def _values(pdf: pd.DataFrame, value: str | None) -> np.ndarray:
-    if value is None:
-        return np.ones(len(pdf), dtype="int64")
-    if pd.api.types.is_integer_dtype(pdf[value].dtype):
-        return pdf[value].to_numpy(dtype="int64")
-    return pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+def _weighed(df: DataFrame, value: str | None) -> DataFrame:
+    """``df`` with ``_filled``, the value or 0 for null (1 without a value column), and ``_known``.
+
+    Spark fills nulls in, so integers never pass through floats.
+    """
+    weight = F.col(value) if value else F.lit(1)
+    return df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
 
 
 def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str | None = None,
@@ -113,7 +114,6 @@ def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         pdf = _sorted(pdfs, order)
         if pdf.empty:
             return
-        # Spark fills nulls in, so integers never pass through floats.
         filled, known = pdf["_filled"].to_numpy("int64"), pdf["_known"].to_numpy(bool)
         if kind == "value":
             start = state.get[0] if state.exists else initial
@@ -150,9 +150,7 @@ def running_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             state.update((int(totals[-1]), int(counts[-1])))
         yield _frame(pdf, keys + order + carry, {out: totals})
 
-    weight = F.col(value) if value else F.lit(1)
-    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
-    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
+    return _weighed(df, value).select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -172,7 +170,7 @@ def count_trigger_state(df: DataFrame, keys: Sequence[str], order: Sequence[str]
         if pdf.empty:
             return
         seen, total = state.get if state.exists else (0, 0)
-        filled = np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64")
+        filled = pdf["_filled"].to_numpy("int64")
         k = seen + np.arange(1, len(pdf) + 1)
         totals = total + np.cumsum(filled)
         state.update((int(k[-1]), int(totals[-1])))
@@ -181,7 +179,7 @@ def count_trigger_state(df: DataFrame, keys: Sequence[str], order: Sequence[str]
             yield _frame(pdf[hit], keys + order + carry,
                          {"fire_no": (k[hit] // n).astype("int64"), "total": totals[hit].astype("int64")})
 
-    return df.select(*cols).groupBy(*keys).applyInPandasWithState(
+    return _weighed(df, value).select(*cols, "_filled").groupBy(*keys).applyInPandasWithState(
         update, out_schema, "seen long, total long", "append", GroupStateTimeout.NoTimeout)
 
 
@@ -214,7 +212,7 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
         if pdf.empty:
             return
         t = _micros(pdf[time], zone)
-        filled = np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64")
+        filled = pdf["_filled"].to_numpy("int64")
         prev_total, prev_t = state.get if state.exists else (0, None)
         gaps = np.empty(len(pdf), dtype=bool)
         gaps[0] = prev_t is None or t[0] - prev_t >= ttl_us
@@ -231,9 +229,7 @@ def expiring_count_state(df: DataFrame, keys: Sequence[str], time: str, order: S
         state.update((int(totals[-1]), int(t[-1])))
         yield _frame(pdf, keys + order + carry, {out: totals})
 
-    weight = F.col(value) if value else F.lit(1)
-    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
-    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
+    return _weighed(df, value).select(*cols, "_filled").groupBy(*keys).applyInPandasWithState(
         update, out_schema, "total long, last_us long", "append", GroupStateTimeout.NoTimeout)
 
 
@@ -255,14 +251,12 @@ def _wall_clock_expiring_state(df: DataFrame, keys: Sequence[str], order: Sequen
         total, last_ms = state.get if state.exists else (0, None)
         if last_ms is None or now - last_ms >= ttl_ms:
             total = 0
-        totals = total + np.cumsum(np.nan_to_num(_values(pdf, value), nan=0.0).astype("int64"))
+        totals = total + np.cumsum(pdf["_filled"].to_numpy("int64"))
         state.update((int(totals[-1]), int(now)))
         state.setTimeoutDuration(ttl_ms)
         yield _frame(pdf, keys + order + carry, {out: totals})
 
-    weight = F.col(value) if value else F.lit(1)
-    rows = df.withColumns({"_filled": F.coalesce(weight, F.lit(0)).cast("long"), "_known": weight.isNotNull()})
-    return rows.select(*cols, "_filled", "_known").groupBy(*keys).applyInPandasWithState(
+    return _weighed(df, value).select(*cols, "_filled").groupBy(*keys).applyInPandasWithState(
         update, out_schema, "total long, last_ms long", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
