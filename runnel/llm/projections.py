@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.llm.common import connected_components, parts_for, written
+from runnel.llm.common import connected_components, written
 
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 8_192  # places in a sorted block have to fit 16 bits
 PROJECTIONS = 48
 WINDOW = 1.2
-QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE = 64
 
 
 def collisions_needed(projections: int = PROJECTIONS, window: float = WINDOW, recall: float = 0.999) -> int:
@@ -34,22 +34,27 @@ def collisions_needed(projections: int = PROJECTIONS, window: float = WINDOW, re
     return count
 
 
-def _candidates(queries: np.ndarray, rows: np.ndarray, width: float, needed: int,
-                directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs whose projections fall into each other's windows at least ``needed`` times."""
-    counts = np.zeros((len(queries), len(rows) + 1), np.int16)
-    for direction in directions:
-        along = rows @ direction
+def _windows(queries: np.ndarray, rows: np.ndarray, width: float,
+             directions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each direction: every row's place in the sorted projections, and every query's first place and window size."""
+    places = np.empty((len(directions), len(rows)), np.uint16)
+    first, size = (np.empty((len(directions), len(queries)), np.uint16) for _ in range(2))
+    for k, direction in enumerate(directions):
+        along, centre = rows @ direction, queries @ direction
         order = np.argsort(along)
-        centre = queries @ direction
-        low = np.searchsorted(along[order], centre - width)
-        high = np.searchsorted(along[order], centre + width, side="right")
-        inside = np.zeros((len(queries), len(rows) + 1), np.int8)
-        q = np.arange(len(queries))
-        inside[q, low] += 1
-        inside[q, high] -= 1
-        counts[:, order] += np.cumsum(inside[:, :-1], axis=1, dtype=np.int8)
-    return np.nonzero(counts[:, :-1] >= needed)
+        places[k, order] = np.arange(len(rows), dtype=np.uint16)
+        first[k] = np.searchsorted(along[order], centre - width)
+        size[k] = np.searchsorted(along[order], centre + width, side="right") - first[k]
+    return places, first, size
+
+
+def _candidates(places: np.ndarray, first: np.ndarray, size: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row that lies in the query's window at least ``needed`` times."""
+    counts = np.zeros((first.shape[1], places.shape[1]), np.uint8)
+    for place, low, n in zip(places, first, size, strict=True):
+        # Places before the window wrap around to large numbers.
+        counts += (place - low[:, None]) < n[:, None]
+    return np.nonzero(counts >= needed)
 
 
 def _merged(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -68,7 +73,7 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every vector, linking equal labels at cosine ``threshold``.
 
     Equal vectors of a label are one entry with a weight.  Blocks of about
-    4,000 entries meet each other within their label; in each meeting every
+    8,000 entries meet each other within their label; in each meeting every
     query's window is looked up in many sorted projections, pairs with enough
     collisions are verified by their cosine in double precision, and the others
     are never looked at.  A meeting returns one row for each linked entry, with
@@ -83,10 +88,10 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     rows = vectors.select("vec_id", "label", "embedding", good.alias("good"))
     entries = written(rows.where("good").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("entry"), F.count("*").alias("weight")), "vectors")
-    largest = entries.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    blocks = parts_for(largest, BLOCK_ROWS)
-    block = F.pmod(F.xxhash64("entry"), F.lit(blocks)).cast("int")
-    dealt = entries.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    blocks = entries.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    block = F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int")
+    dealt = entries.join(blocks, "label").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
     meetings = dealt.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def links(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
@@ -100,9 +105,10 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
             ids, weight, side = (same[c].to_numpy() for c in ("entry", "weight", "block"))
             group, n = np.arange(len(same)), np.zeros(len(same), np.int64)
             left, right = np.flatnonzero(side == low), np.flatnonzero(side == high)
+            places, first, size = _windows(values[left], values[right], WINDOW * reach, directions)
             for at in range(0, len(left), QUERIES_AT_ONCE):
                 query = left[at:at + QUERIES_AT_ONCE]
-                a, b = _candidates(values[query], values[right], WINDOW * reach, needed, directions)
+                a, b = _candidates(places, first[:, at:at + QUERIES_AT_ONCE], size[:, at:at + QUERIES_AT_ONCE], needed)
                 a, b = query[a], right[b]
                 once = a < b if low == high else slice(None)
                 a, b = a[once], b[once]
