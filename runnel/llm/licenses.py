@@ -36,6 +36,10 @@ BASE = (
 NOTICES = (
     Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    *(Template(f"gpl-{n}", "under the terms of the gnu general public license as published by the free software "
+               f"foundation either version {n} of the license",
+               f"gnu general public license as published by the free software foundation either version {n} of the license")
+      for n in (2, 3)),
     Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Template("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
