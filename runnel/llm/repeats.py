@@ -292,12 +292,13 @@ def remove_repeats(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     A byte goes if a 100-byte string over it also starts earlier: in a text with a
     smaller ``doc_id`` or further up in its own.  Strings are judged on the input
     and never cross texts.  A null text counts as empty, a null ``doc_id`` comes
-    before all others.  Rows that repeat both id and text count as one text and
+    before all others; texts without one are told apart and ordered by their hash.  Rows that repeat both id and text count as one text and
     get the same result; texts that only share an id are ordered by a hash.
     ``hot_anchor`` changes how the work is dealt out, never the result.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
+    without_id = F.lit(-(1 << 63)) + F.xxhash64(text).bitwiseAND(F.lit((1 << 46) - 1))
+    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), without_id).alias("doc"),
                        F.shiftrightunsigned(F.xxhash64(text), 46).alias("salt"), text.cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -142,6 +142,15 @@ def test_repeated_passages_match_a_window_set(spark, rows, hot):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == Counter(expected)
 
 
+def test_many_texts_without_an_id_are_told_apart(spark):
+    passage = text(11, 30)
+    made = [f"{i} {text(5_000 + i, 20)} {passage if i % 2 else ''} {i}" for i in range(3_000)]
+    found = repeats.remove_repeats(spark.createDataFrame([(None, t) for t in made], "doc_id long, text string")).collect()
+    assert Counter(r.n_bytes for r in found) == Counter(len(t.encode()) for t in made)
+    assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
+    assert sum(r.n_removed >= len(passage.encode()) for r in found) == 1_499
+
+
 def test_text_scores_match_counted_words(docs, rows):
     found = scoring.score_texts(docs, F.col("doc_id") != 3).collect()
     texts = [(d, [*(t or "").encode().lower().split(), b""]) for d, t in rows]
@@ -268,6 +277,33 @@ def test_license_phrases_match_a_plain_search(spark):
         assert 0 <= row.score <= 1
 
 
+@pytest.mark.parametrize("notice, labels", [
+    ("redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+     "either version 3 of the License, or (at your option) any later version.", "gpl-3"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; "
+     "either version 2 of the License", "gpl-2"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+     "either version 3 of the License", "lgpl"),
+    ("the general public may read what the Free Software Foundation published", "")])
+def test_published_notices_are_labelled(spark, notice, labels):
+    found = licenses.find_licenses(spark.createDataFrame([(1, notice)], "doc_id long, text string")).first()
+    assert (found.labels, found.n_base, found.score > 0) == (labels, 0, bool(labels))
+
+
+def test_embeddings_of_a_large_label_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(projections, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((120, 16))
+    vectors = np.concatenate([base, base + 0.02 * rng.standard_normal(base.shape)]).tolist()
+    found = projections.near_embeddings(spark.createDataFrame(
+        [(i, v, int(i % 120 < 8)) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int"))
+    x = np.array(vectors, np.float32).astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    label = np.arange(240) % 120 < 8
+    linked = (x @ x.T >= 0.93) & (label[:, None] == label)
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = [(i, text(1000 + i, 25) + ". " + text(2000 + i, 8)) for i in range(60)]
     benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "...")], "item_id long, text string")
