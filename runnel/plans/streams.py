@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from runnel.functions.binary import utf8_text
 from runnel.functions.text import format_arrow_pair
 from runnel.functions.time import iso_utc_text
+from runnel.operators.prefix import Prefix
 from runnel.operators.tokenize import tokenize
 from runnel.operators.windows import (gap_when_contains, session, sliding, tumbling, weighted_counts,
                                       window_reduce)
@@ -26,12 +27,11 @@ from runnel.sinks.kafka import keyed_messages, value_messages
 from runnel.sinks.messages import publish_batches
 from runnel.sources.lines import stream_lines
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.jobs import (LINE_ORDER, changed_word_totals, count_trigger_word_count_stream,
-                                   running_word_counts_stream, stream_tokens, ttl_word_count_stream)
-from runnel.streaming.runner import (StatePartitions, full_batch_release_sink, latest_per_key,
-                                     run_batches_to_table, run_to_files, run_with_sink, running_totals_sink,
-                                     table_sink)
-from runnel.streaming.state import count_trigger_state, running_state
+from runnel.streaming.jobs import LINE_ORDER, changed_word_totals, stream_tokens
+from runnel.streaming.runner import (StatePartitions, count_trigger_sink, expiring_totals_sink, full_batch_release_sink, in_turn,
+                                     latest_per_key, run_batches_to_table, run_to_files, run_with_sink, running_state_sink,
+                                     running_totals_sink, table_sink)
+from runnel.streaming.state import KINDS
 from runnel.streaming.windows import split_outputs, wall_clock_windows, windows_with_late_rows
 
 WINDOW, SESSION_GAP = "10 seconds", "10 seconds"
@@ -97,11 +97,11 @@ LATE_DELAY = "5 minutes"
 LATE_CHECK_MS = 1
 
 
-def late_rows_side_output(spark: SparkSession, stream_folder: str) -> DataFrame:
+def late_rows_side_output(spark: SparkSession, stream_folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Event-time tumbling totals per word, with late records routed to their own table.
 
     ``stream_folder`` holds ``word_events``-shaped Parquet files that arrive in
-    ingest order (one micro-batch per file).  Windows close when the watermark
+    ingest order, ``files_per_trigger`` of them in each micro-batch.  Windows close when the watermark
     (``event_time`` minus 5 minutes) passes their end; a record for a window
     already closed is written to the ``late`` table instead of being dropped.
     Returns the late records; the closed windows are in the ``windows`` table
@@ -112,7 +112,7 @@ def late_rows_side_output(spark: SparkSession, stream_folder: str) -> DataFrame:
     # Copies are dropped before the watermark is defined: a watermarked
     # de-duplication would itself discard late records before they could be
     # routed to the side output.  The id state then grows with the stream.
-    records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(stream_folder)
+    records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(stream_folder)
                .select("event_id", "word", "cnt", "event_time").where(F.col("event_time").isNotNull())
                .dropDuplicates(["event_id"]).withWatermark("event_time", LATE_DELAY))
     rows = windows_with_late_rows(records, ["word"], "event_time", 10, "event_id", "cnt", LATE_CHECK_MS)
@@ -198,31 +198,43 @@ def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str
                            show: bool = False, files_per_trigger: int | None = None) -> None:
     """Running ``(word, cnt)`` per token occurrence of a line stream.
 
-    With ``kind="value"`` the totals lie in a table that each micro-batch
-    brings up to date; the other kinds keep keyed state of that shape.  ``show``
-    prints every row.
+    The words' states lie in a table that each micro-batch brings up to date.
+    ``kind`` is their shape: one total (``value``), every single weight, summed
+    again each time (``list``), the total of the word's own entry in its map
+    (``map``), weights folded by addition (``reduce``), or an accumulator of
+    total and number, of which the total is the result (``aggregate``).
+    ``show`` prints every row.
     """
+    if kind not in KINDS:
+        raise ValueError(f"kind must be one of {KINDS}")
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value", files_per_trigger=files_per_trigger)
-    if kind == "value":
-        sink = running_totals_sink(out, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket, show=show)
-        run_with_sink(stream_tokens(lines, collapse), sink, ckpt)
-    else:
-        run_with_sink(running_word_counts_stream(lines, kind, collapse), table_sink(out, show), ckpt)
+    tokens = stream_tokens(lines, collapse)
+    keys, parts = ["word"], {"cnt": Prefix("sum", F.lit(1))}
+    if kind == "map":
+        keys, tokens = ["word", "entry"], tokens.withColumn("entry", F.col("word"))
+    elif kind == "aggregate":
+        parts["n"] = Prefix("sum", F.lit(1))
+    sink = running_state_sink(out, os.path.join(job, "totals"), keys, LINE_ORDER, _line_time_bucket, parts,
+                              history=kind == "list", show=["word", "cnt"] if show else ())
+    run_with_sink(tokens, sink, ckpt)
 
 
 def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds: float = 5.0, show: bool = False) -> None:
     """Running count per word whose state expires after ``ttl_seconds`` without the word."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    run_with_sink(ttl_word_count_stream(lines, ttl_seconds), table_sink(out, show), ckpt)
+    sink = expiring_totals_sink(out, os.path.join(job, "totals"), ["word"], "received_at", LINE_ORDER, ttl_seconds,
+                                _line_time_bucket, show=show)
+    run_with_sink(stream_tokens(lines, collapse=False), sink, ckpt)
 
 
 def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n: int = 3, show: bool = False) -> None:
     """At every ``n``-th occurrence of a word, its count so far."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    run_with_sink(count_trigger_word_count_stream(lines, n), table_sink(out, show), ckpt)
+    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket, n, out="cnt", show=show)
+    run_with_sink(stream_tokens(lines), sink, ckpt)
 
 
 def run_top_words(spark: SparkSession, source: str, job: str, places: int = 10, delay: str = LINE_DELAY,
@@ -249,8 +261,10 @@ def run_buffered_word_count(spark: SparkSession, source: str, job: str, n: int =
     """Running word counts released in global groups of exactly ``n``; the remainder is kept by the job."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    sink = full_batch_release_sink(out, os.path.join(job, "remainder"), ["received_at", "line_id", "pos"], n)
-    run_with_sink(running_word_counts_stream(lines), sink, ckpt)
+    counts = os.path.join(job, "counts")
+    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket)
+    release = full_batch_release_sink(out, os.path.join(job, "remainder"), LINE_ORDER, n)
+    run_with_sink(stream_tokens(lines), in_turn(count, counts, release, ["word", *LINE_ORDER, "cnt"]), ckpt)
 
 
 def run_changed_word_totals(spark: SparkSession, source: str, job: str) -> None:
@@ -264,17 +278,18 @@ def run_event_count_trigger(spark: SparkSession, source: str, job: str, n: int =
     """Count-triggered totals per word over a stream of word records (order: ``event_id``)."""
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
-    fired = count_trigger_state(records, ["word"], ["event_id"], "cnt", n)
-    run_to_files(fired.select("word", "fire_no", "event_id", "total"), out, ckpt)
+    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], ["event_id"], _event_bucket, n, "cnt")
+    run_with_sink(records, sink, ckpt)
 
 
 def run_event_full_batches(spark: SparkSession, source: str, job: str, n: int = 3) -> None:
     """Running totals per word released in global groups of ``n`` in ``event_id`` order."""
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
-    totals = running_state(records, ["word"], ["event_id"], "cnt", "value", "total")
-    sink = full_batch_release_sink(out, os.path.join(job, "remainder"), ["event_id"], n)
-    run_with_sink(totals.select("event_id", "word", "total"), sink, ckpt)
+    counts = os.path.join(job, "counts")
+    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], ["event_id"], _event_bucket, "cnt", "total")
+    release = full_batch_release_sink(out, os.path.join(job, "remainder"), ["event_id"], n)
+    run_with_sink(records, in_turn(count, counts, release, ["event_id", "word", "total"]), ckpt)
 
 
 def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str = "wordstream-in") -> None:
@@ -295,6 +310,11 @@ def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str
     run_with_sink(toks, sink, ckpt)
 
 
+def _event_bucket(ids: int = 1_000_000) -> Column:
+    """Stretches of ``event_id``, which spread a hot word over tasks; -1 for totals from before."""
+    return F.coalesce(F.floor(F.col("event_id") / ids).cast("long"), F.lit(-1).cast("long"))
+
+
 def _offset_bucket(offsets: int = 1_000_000) -> Column:
     """Stretches of a partition's offsets, rising with partition and offset; -1 for totals from before."""
     return F.coalesce(F.shiftleft(F.col("partition").cast("long"), 40) + F.floor(F.col("offset") / offsets),
@@ -375,17 +395,19 @@ def run_windowed_counts_to_messages(spark: SparkSession, source: str, job: str,
 
 
 def run_event_time_windows(spark: SparkSession, source: str, job: str, shape: str = "tumbling",
-                           delay: str = WATERMARK_DELAY) -> None:
+                           delay: str = WATERMARK_DELAY, files_per_trigger: int = 1) -> None:
     """Event-time totals per word over arriving record files, each window written once the watermark passes it.
 
     The watermark trails the largest ``event_time`` seen by ``delay``; a record
     whose window (or session) has already been written is dropped.
-    ``shape``: ``tumbling`` (10 s) or ``session`` (10 s gap).
+    ``shape``: ``tumbling`` (10 s) or ``session`` (10 s gap).  A micro-batch
+    takes ``files_per_trigger`` files, in the order in which they arrived.
     """
     # Copies are dropped before the watermark is defined, so that only the
     # window operator decides what is late: a record is dropped only when its
     # window has been written.
-    records = (_source(spark, source, "event_id", "word", "cnt", "event_time", files_per_trigger=1)
+    records = (_source(spark, source, "event_id", "word", "cnt", "event_time",
+                       files_per_trigger=files_per_trigger)
                .where(F.col("event_time").isNotNull())
                .dropDuplicates(["event_id"])
                .withWatermark("event_time", delay))

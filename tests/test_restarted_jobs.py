@@ -6,6 +6,7 @@ import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
@@ -37,7 +38,7 @@ def thirds(lines: list[tuple]) -> list[list[tuple]]:
     return [lines[:len(lines) // 3], lines[len(lines) // 3:-100], lines[-100:]]
 
 
-@pytest.mark.parametrize("kind, files", [("value", None), ("value", 1), ("reduce", None)])
+@pytest.mark.parametrize("kind, files", [("value", None), ("value", 1), ("reduce", None), ("list", None)])
 def test_running_counts_go_on_after_each_stop(spark, kind, files):
     parts = thirds(made_lines())
     if files == 1:
@@ -50,6 +51,32 @@ def test_running_counts_go_on_after_each_stop(spark, kind, files):
     assert found == Counter((word, n) for word, total in counts.items() for n in range(1, total + 1))
 
 
+def made_events() -> list[tuple]:
+    draw = random.Random(8)
+    return [(k, draw.choice(["to", "be", None]), draw.choice([1, 2, None])) for k in range(200)]
+
+
+# Each job with the parts of a word's state.
+TABLE_STATES = [
+    # the list keeps every weight
+    (partial(streams.run_running_word_count, kind="list"), ["_cnt"]),
+]
+
+
+@pytest.mark.parametrize("run, parts", TABLE_STATES)
+def test_states_of_words_lie_in_a_table(spark, run, parts):
+    source, job = new_job_folder(spark, "arrivals"), new_job_folder(spark, "job")
+    events = "event" in getattr(run, "__name__", "")
+    rows, schema = (made_events(), "event_id long, word string, cnt long") if events else (made_lines(), SCHEMA)
+    for part in rows[:150], rows[150:]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(source)
+        run(spark, source, job)
+    states = spark.read.parquet(os.path.join(job, "totals"))
+    assert set(parts) <= set(states.columns)
+    words = {row[1] for row in rows} if events else {word for line in rows for word in line[2].split()}
+    assert {r.word for r in states.select("word").distinct().collect()} == words
+
+
 def test_running_counts_follow_the_order_of_lines(spark):
     job = delivered(spark, thirds(made_lines()), lambda source, job: streams.run_running_word_count(spark, source, job))
     rows = streams.read_output(spark, job).where("word = 'to'").orderBy("received_at", "line_id", "pos").collect()
