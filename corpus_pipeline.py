@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all documents' token pieces in training sequences of at most 1024 tokens."""
+    """The token ids of all documents, packed into training sequences of at most 1024 tokens."""
     return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), SEQUENCE_LENGTH, end_id=2)
 
 

@@ -164,12 +164,14 @@ def pack(pieces: DataFrame, capacity: int, n_pieces: int, epochs: int = 2) -> Da
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Places of all documents' pieces in training sequences, each piece with a checksum of its ids.
+    """All documents as packed training sequences: each piece's token ids, their checksum, and their place.
 
-    Tokenizes once: the pieces' places and checksums are written, and the
-    packing reads those small rows.  See :func:`token_pieces` for the ids themselves.
+    A sequence is the ``token_ids`` of its ``sequence_id``, in ``offset`` order.
+    Tokenizes once: the pieces are written, the packing moves only their sizes,
+    and their places are joined back by a row number, as ids may repeat or be null.
     """
     pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
-    placed = written(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")),
-                     "pieces")
-    return pack(placed, capacity, placed.count())
+    pieces = written(pieces.select(F.monotonically_increasing_id().alias("row"), "doc_id", "piece", "start", "length",
+                                   F.crc32("token_ids").alias("ids_crc32"), "token_ids"), "pieces")
+    places = pack(pieces.select("row", "doc_id", "piece", "length"), capacity, pieces.count())
+    return pieces.join(places.select("row", "sequence_id", "offset").hint("merge"), "row").drop("row")

@@ -21,8 +21,9 @@ def tokenizer(name: str) -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in 1024-token training sequences."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
-                                  SEQUENCE_LENGTH, end_id=2)
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
+                                    SEQUENCE_LENGTH, end_id=2)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_code_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_packing_keeps_every_token_and_fills_sequences(docs, rows):
         assert at <= 64
 
 
+def test_packed_sequences_hold_the_token_ids(docs, rows):
+    found = packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), 64, end_id=2).collect()
+    texts = {doc_id: [*ids("byte_bpe_50k.json", value), 2] for doc_id, value in rows}
+    for r in found:
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == texts[r.doc_id][r.start:r.start + r.length]
+    assert sum(r.length for r in found) == sum(len(texts[doc_id]) for doc_id, _ in rows)
+
+
 def test_genetic_packing_is_near_the_bound():
     sizes = np.random.default_rng(0).integers(1, 600, 3000)
     bins = packing.pack_genetic(sizes, 1024)
