@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runnel.operators.prefix import Prefix, prefix_scan
+from runnel.operators.prefix import Buckets, Prefix, prefix_scan
 
 
 def emit_full_batches(df: DataFrame, order: Sequence[Column | str], n: int = 3,
                       keys: Sequence[str] = (), batch_no: str = "batch_no",
-                      bucket: Column | None = None) -> DataFrame:
+                      bucket: Column | Buckets | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` (per key when ``keys`` is given).
 
     ``batch_no`` is that number divided by ``n``, rounded down, and only

@@ -36,7 +36,19 @@ from pyspark.sql import types as T
 KINDS = ("sum", "count", "max", "min", "last")
 
 # Rows per (key, bucket) that one window task may hold before keys are split.
-DEFAULT_BUCKET_ROWS = 2_000_000
+DEFAULT_BUCKET_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A bucket expression, and the number of tasks among which its buckets are dealt out.
+
+    That number follows the number of rows, so that the memory of a task stays
+    the same however large the input is.
+    """
+
+    column: Column
+    tasks: int
 
 
 @dataclass(frozen=True)
@@ -91,8 +103,8 @@ def encode_keys(df: DataFrame, keys: Sequence[str], prefix: str = "_k") -> tuple
     return df, names
 
 
-def order_buckets(df: DataFrame, column: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> Column | None:
-    """A bucket expression over ``column`` that rises with it, or ``None`` when not needed.
+def order_buckets(df: DataFrame, column: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets | None:
+    """Buckets of ``column`` that rise with it, or ``None`` when not needed.
 
     Counts the rows, and for inputs above ``target_rows`` also takes the
     column's min and max, to size the buckets so that each holds about
@@ -113,7 +125,13 @@ def order_buckets(df: DataFrame, column: str, target_rows: int = DEFAULT_BUCKET_
         return None
     buckets = math.ceil(n / target_rows)
     width = max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
-    return F.coalesce(F.floor((num - F.lit(int(row["lo"]))) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+    return Buckets(F.coalesce(F.floor((num - F.lit(int(row["lo"]))) / F.lit(width)).cast("long"), F.lit(-1).cast("long")),
+                   buckets)
+
+
+def dealt_out(df: DataFrame, part: Sequence[str], bucket: Column | Buckets | None) -> DataFrame:
+    """``df`` partitioned by ``part``, among as many tasks as ``bucket`` asks for."""
+    return df.repartition(bucket.tasks, *part) if isinstance(bucket, Buckets) else df.repartition(*part)
 
 
 def _frame(window, inclusive: bool):
@@ -184,7 +202,7 @@ def _whole(kind: str, col: Column) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                outputs: dict[str, Prefix], bucket: Column | None = None,
+                outputs: dict[str, Prefix], bucket: Column | Buckets | None = None,
                 dedup_on: Sequence[str] | None = None,
                 key_totals: dict[str, Prefix] | None = None) -> DataFrame:
     """Add one column per ``outputs`` entry: the running aggregate per key in ``order``.
@@ -210,7 +228,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         bucket = F.lit(0)
     part = list(enc)
     if bucket is not None:
-        d = d.withColumn("_bucket", bucket)
+        d = d.withColumn("_bucket", bucket.column if isinstance(bucket, Buckets) else bucket)
         part.append("_bucket")
     if dedup_on:
         missing = [c for c in dedup_on if c not in d.columns]
@@ -218,7 +236,9 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
             raise ValueError(f"dedup_on columns {missing} are not plain columns of the input")
         # Copies are identical rows, so a distinct within the key's partitions
         # drops them without a second shuffle on the record id.
-        d = d.repartition(*part).distinct()
+        d = dealt_out(d, part, bucket).distinct()
+    elif isinstance(bucket, Buckets):
+        d = dealt_out(d, part, bucket)
     local_window = Window.partitionBy(*part).orderBy(*order)
 
     decode = {key: F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).alias(key)

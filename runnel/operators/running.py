@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runnel.operators.prefix import Prefix, prefix_scan
+from runnel.operators.prefix import Buckets, Prefix, dealt_out, encode_keys, prefix_scan
 
 
 def _c(c: Column | str) -> Column:
@@ -22,7 +22,7 @@ def _c(c: Column | str) -> Column:
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str = "cnt",
-                out: str = "total", initial: int = 0, bucket: Column | None = None,
+                out: str = "total", initial: int = 0, bucket: Column | Buckets | None = None,
                 dedup_on: Sequence[str] | None = None) -> DataFrame:
     """The key's total of ``value`` so far, this record included, plus ``initial``.
 
@@ -34,14 +34,14 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], out: str = "cnt",
-                  bucket: Column | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
+                  bucket: Column | Buckets | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
     """The number of the key's records so far, this one included (1, 2, 3, ...)."""
     res = prefix_scan(df, keys, order, {out: Prefix("count", F.lit(1))}, bucket, dedup_on)
     return res.withColumn(out, F.col(out).cast("long"))
 
 
 def running_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str = "cnt",
-                    length: str = "history_len", total: str = "total", bucket: Column | None = None,
+                    length: str = "history_len", total: str = "total", bucket: Column | Buckets | None = None,
                     dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Length and sum of the key's whole history of values so far.
 
@@ -55,7 +55,7 @@ def running_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def running_by_subkey(df: DataFrame, keys: Sequence[str], subkey: str, order: Sequence[Column | str],
-                      value: str = "cnt", out: str = "total", bucket: Column | None = None,
+                      value: str = "cnt", out: str = "total", bucket: Column | Buckets | None = None,
                       dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Running total of one map entry, ``subkey``, under each key.
 
@@ -69,7 +69,7 @@ _REDUCERS = {"max": "max", "min": "min", "sum": "sum"}
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str = "cnt",
-                   reducer: str = "max", out: str = "running_max", bucket: Column | None = None,
+                   reducer: str = "max", out: str = "running_max", bucket: Column | Buckets | None = None,
                    dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Running fold of ``value`` with an associative two-argument ``reducer``.
 
@@ -86,7 +86,7 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       accumulator: dict[str, Prefix], result: Column, out: str,
-                      bucket: Column | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
+                      bucket: Column | Buckets | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Running aggregate with an accumulator of several parts and a finishing expression.
 
     ``accumulator`` names the parts (each a :class:`Prefix`, which must be
@@ -102,7 +102,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def running_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str = "cnt",
-                 out: str = "running_mean", bucket: Column | None = None,
+                 out: str = "running_mean", bucket: Column | Buckets | None = None,
                  dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Mean of the non-null values so far, as a double; null while there is none."""
     acc = {"_sum": Prefix("sum", _c(value)), "_n": Prefix("count", _c(value))}
@@ -111,7 +111,7 @@ def running_mean(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def count_trigger(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str = "cnt",
-                  n: int = 3, fire_no: str = "fire_no", total: str = "total", bucket: Column | None = None,
+                  n: int = 3, fire_no: str = "fire_no", total: str = "total", bucket: Column | Buckets | None = None,
                   dedup_on: Sequence[str] | None = None) -> DataFrame:
     """A count-triggered global window per key that never purges.
 
@@ -129,29 +129,51 @@ def count_trigger(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def running_sum_ttl(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[Column | str],
                     ttl_seconds: float, value: str = "cnt", out: str = "total",
-                    bucket: Column | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
+                    bucket: Column | Buckets | None = None, dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Running sum whose per-key state expires after ``ttl_seconds`` without a record.
 
     A record that comes ``ttl`` or more after the key's previous record (by
     ``time``) starts a new segment; equal times never expire.  Each row gets
     the sum of the segment so far.  ``order`` must start with ``time``; rows
-    with a null ``time`` must be removed first.  Three prefix passes, each
-    splitting hot keys by ``bucket``: the previous record's time, the segment
-    number, and the sum within the segment.
+    with a null ``time`` must be removed first.  Rows are grouped and sorted
+    once, per key and ``bucket``.  Only rows before their bucket's first
+    restart need what earlier buckets carry over, which one small row for each
+    bucket tells.
     """
     ttl_us = int(round(ttl_seconds * 1_000_000))
-    t = F.unix_micros(F.col(time))
-    prev = prefix_scan(df, keys, order, {"_prev_t": Prefix("last", t, inclusive=False)}, bucket, dedup_on)
-    flagged = prev.withColumn(
-        "_starts", F.when(F.col("_prev_t").isNull() | (t - F.col("_prev_t") >= ttl_us), 1).otherwise(0)
-    ).drop("_prev_t")
-    seg = prefix_scan(flagged, keys, order, {"_seg": Prefix("sum", F.col("_starts"))}, bucket).drop("_starts")
-    res = running_sum(seg, list(keys) + ["_seg"], order, value, out, 0, bucket)
-    return res.drop("_seg")
+    order, cols = [_c(o) for o in order], df.columns
+    d, enc = encode_keys(df, keys)
+    column = bucket.column if isinstance(bucket, Buckets) else bucket
+    d = d.withColumn("_bucket", column if column is not None else F.lit(0).cast("long"))
+    if dedup_on or isinstance(bucket, Buckets):
+        d = dealt_out(d, [*enc, "_bucket"], bucket)
+    if dedup_on:
+        d = d.distinct()
+    here = Window.partitionBy(*enc, "_bucket").orderBy(*order)
+    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t, added = F.unix_micros(F.col(time)), F.coalesce(_c(value), F.lit(0)).cast("long")
+    d = d.select("*", F.sum(added).over(so_far).alias("_sum"), F.lag(t).over(here).alias("_prev"))
+    d = d.select("*", F.last(F.when(t - F.col("_prev") >= ttl_us, F.col("_sum") - added), ignorenulls=True).over(so_far).alias("_base"))
+    # What a bucket hands on comes from its last row, and what it takes up depends on its first.
+    ends = d.select(*enc, "_bucket", "_sum", "_base", t.alias("_t"), F.col("_prev").isNull().alias("_first"),
+                    F.lead(t).over(here).isNull().alias("_last")).where("_first or _last")
+    ends = ends.groupBy(*enc, "_bucket").agg(
+        F.max(F.when(F.col("_first"), F.col("_t"))).alias("_from"), F.max(F.when(F.col("_last"), F.col("_t"))).alias("_to"),
+        F.max(F.when(F.col("_last"), F.col("_sum") - F.coalesce("_base", F.lit(0)))).alias("_tail"),
+        F.max(F.when(F.col("_last"), F.col("_base").isNotNull())).alias("_restarted"))
+    per_key = Window.partitionBy(*enc).orderBy("_bucket")
+    up_to = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = ends.select("*", (F.sum("_tail").over(up_to) - F.col("_tail")).alias("_before"), F.lag("_to").over(per_key).alias("_was"),
+                       F.lag("_tail").over(per_key).alias("_lag_tail"), F.lag("_restarted").over(per_key).alias("_lag_restarted"))
+    fresh = F.when(F.col("_was").isNull() | (F.col("_from") - F.col("_was") >= ttl_us), F.col("_before")).when(
+        F.col("_lag_restarted"), F.col("_before") - F.col("_lag_tail"))
+    carried = ends.select(*enc, "_bucket", (F.col("_before") - F.last(fresh, ignorenulls=True).over(up_to)).alias("_carried"))
+    total = F.when(F.col("_base").isNull(), F.col("_sum") + F.col("_carried")).otherwise(F.col("_sum") - F.col("_base"))
+    return d.join(carried, [*enc, "_bucket"]).select(*cols, total.cast("long").alias(out))
 
 
 def running_reduce_with(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                        fn, out: str = "reduced", bucket: Column | None = None,
+                        fn, out: str = "reduced", bucket: Column | Buckets | None = None,
                         value_type: str = "bigint") -> DataFrame:
     """Running fold of ``value`` with a Python two-argument function ``fn``, per key in ``order``.
 
@@ -168,7 +190,8 @@ def running_reduce_with(df: DataFrame, keys: Sequence[str], order: Sequence[str]
        through Arrow.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn("_bucket", bucket if bucket is not None else F.lit(0).cast("long"))
+    column = bucket.column if isinstance(bucket, Buckets) else bucket
+    d = df.withColumn("_bucket", column if column is not None else F.lit(0).cast("long"))
     part = keys + ["_bucket"]
 
     def fold(series: pd.Series) -> list:

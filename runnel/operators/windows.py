@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runnel.operators.prefix import Prefix, prefix_scan
+from runnel.operators.prefix import Buckets, Prefix, prefix_scan
 
 
 def _c(c: Column | str) -> Column:
@@ -57,7 +57,7 @@ def sliding(df: DataFrame, keys: Sequence[str], time: str, size: str, slide: str
 
 def session(df: DataFrame, keys: Sequence[str], time: str, gap: str | Column, aggs: dict[str, Column],
             delay: str | None = None, start: str = "session_start", end: str = "session_end",
-            order: Sequence[str] | None = None, bucket: Column | None = None) -> DataFrame:
+            order: Sequence[str] | None = None, bucket: Column | Buckets | None = None) -> DataFrame:
     """Aggregate per key and session.
 
     A record at ``t`` covers ``[t, t + gap)``; a session is a maximal union of
@@ -86,7 +86,7 @@ def _gap_micros(gap: str | Column) -> Column:
 
 
 def sessions_by_prefix(df: DataFrame, keys: Sequence[str], time: str, gap: str | Column,
-                       aggs: dict[str, Column], order: Sequence[str], bucket: Column,
+                       aggs: dict[str, Column], order: Sequence[str], bucket: Column | Buckets,
                        start: str = "session_start", end: str = "session_end") -> DataFrame:
     """Sessions found with two prefix scans, so that a hot key is spread over many tasks.
 

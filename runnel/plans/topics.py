@@ -17,7 +17,7 @@ from runnel.functions.binary import is_valid_utf8, utf8_text
 from runnel.functions.text import format_arrow_pair, tokens
 from runnel.operators.offsets import (RECORD_ID, consumer_lag, latest_commits, offset_audit,
                                       pending_records)
-from runnel.operators.prefix import order_buckets
+from runnel.operators.prefix import Buckets, order_buckets
 from runnel.operators.running import running_count
 from runnel.operators.tokenize import tokenize
 from runnel.operators.windows import tumbling
@@ -81,7 +81,7 @@ def topic_key_running_count(spark: SparkSession, folder: str) -> DataFrame:
     bucket = order_buckets(raw, "offset", RECORD_BUCKET_ROWS)
     if bucket is not None:
         # Rises with (topic, partition, offset): the offset bucket refines the partition.
-        bucket = F.struct(F.col("topic"), F.col("partition"), bucket)
+        bucket = Buckets(F.struct(F.col("topic"), F.col("partition"), bucket.column), bucket.tasks)
     res = running_count(raw, ["key"], RECORD_ID, "seen", bucket, RECORD_ID)
     return res.select("topic", "partition", "offset", "seen")
 

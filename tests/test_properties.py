@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from runnel.operators.prefix import Prefix, prefix_scan
+from runnel.operators.prefix import Prefix, dealt_out, order_buckets, prefix_scan
 from runnel.operators.running import (count_trigger, running_by_subkey, running_count, running_history,
                                       running_mean, running_reduce, running_sum)
 from runnel.operators.totals import keyed_totals
@@ -89,3 +89,13 @@ def test_last_value_prefix(spark, rows):
         if v is not None:
             prev[k] = v
     assert got == want
+
+
+def test_large_inputs_are_dealt_out_among_more_tasks(spark):
+    df = spark.range(1000).withColumn("k", F.lit("a")).withColumn("v", F.lit(1)).repartition(2)
+    for rows, tasks in (500, 2), (50, 20):
+        bucket = order_buckets(df, "id", rows)
+        assert bucket.tasks == tasks
+        totals = running_sum(df, ["k"], ["id"], "v", bucket=bucket, dedup_on=["id"])
+        assert {r.id: r.total for r in totals.collect()} == {k: k + 1 for k in range(1000)}
+        assert dealt_out(df, ["k"], bucket).rdd.getNumPartitions() == tasks
