@@ -60,6 +60,7 @@ def made_events() -> list[tuple]:
 TABLE_STATES = [
     # the list keeps every weight
     (partial(streams.run_running_word_count, kind="list"), ["_cnt"]),
+    (partial(streams.run_running_word_count, kind="reduce"), ["cnt"]),
 ]
 
 
