@@ -61,6 +61,7 @@ TABLE_STATES = [
     # the list keeps every weight
     (partial(streams.run_running_word_count, kind="list"), ["_cnt"]),
     (partial(streams.run_running_word_count, kind="reduce"), ["cnt"]),
+    (streams.run_buffered_word_count, ["cnt"]),
 ]
 
 
