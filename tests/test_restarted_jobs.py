@@ -62,6 +62,7 @@ TABLE_STATES = [
     (partial(streams.run_running_word_count, kind="list"), ["_cnt"]),
     (partial(streams.run_running_word_count, kind="reduce"), ["cnt"]),
     (streams.run_buffered_word_count, ["cnt"]),
+    (streams.run_event_full_batches, ["total"]),
 ]
 
 
