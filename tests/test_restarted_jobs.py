@@ -63,6 +63,7 @@ TABLE_STATES = [
     (partial(streams.run_running_word_count, kind="reduce"), ["cnt"]),
     (streams.run_buffered_word_count, ["cnt"]),
     (streams.run_event_full_batches, ["total"]),
+    (partial(streams.run_running_word_count, kind="map"), ["entry", "cnt"]),
 ]
 
 
