@@ -65,6 +65,7 @@ TABLE_STATES = [
     (streams.run_event_full_batches, ["total"]),
     (partial(streams.run_running_word_count, kind="map"), ["entry", "cnt"]),
     (streams.run_count_trigger_word_count, ["seen", "cnt"]),
+    (streams.run_ttl_word_count, ["cnt", "received_at"]),
 ]
 
 
