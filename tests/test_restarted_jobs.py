@@ -66,6 +66,7 @@ TABLE_STATES = [
     (partial(streams.run_running_word_count, kind="map"), ["entry", "cnt"]),
     (streams.run_count_trigger_word_count, ["seen", "cnt"]),
     (streams.run_ttl_word_count, ["cnt", "received_at"]),
+    (streams.run_event_count_trigger, ["seen", "total"]),
 ]
 
 
