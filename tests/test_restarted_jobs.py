@@ -67,6 +67,7 @@ TABLE_STATES = [
     (streams.run_count_trigger_word_count, ["seen", "cnt"]),
     (streams.run_ttl_word_count, ["cnt", "received_at"]),
     (streams.run_event_count_trigger, ["seen", "total"]),
+    (partial(streams.run_running_word_count, kind="aggregate"), ["cnt", "n"]),
 ]
 
 
