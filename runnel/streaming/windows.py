@@ -20,10 +20,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+
+from runnel.operators.prefix import encode_keys
 
 _STATE = "starts array<long>, totals array<long>, records array<long>"
 
@@ -116,48 +119,82 @@ def windows_with_late_rows(df: DataFrame, keys: Sequence[str], time: str, size_s
         update, _out_schema(df, keys), _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
+# Arrow batches (of 10,000 rows by default) whose equal rows are combined at a time.
+COMBINED_BATCHES = 64
+
+
+def combine_equal_rows(df: DataFrame, count: str) -> DataFrame:
+    """Rows that agree in all columns but ``count`` combined, with the sum of their counts.
+
+    Combines within a task and stretch of rows only, without a shuffle or
+    state, so equal rows may remain; a frequent key becomes a few rows before
+    it moves.
+    """
+    names = df.columns
+    others = [c for c in names if c != count]
+
+    def fold(held):
+        table = pa.Table.from_batches(held).group_by(others).aggregate([(count, "sum")])
+        return table.rename_columns([count if c == f"{count}_sum" else c for c in table.column_names]).select(names).to_batches()
+
+    def combined(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if len(held) == COMBINED_BATCHES:
+                yield from fold(held)
+                held = []
+        if held:
+            yield from fold(held)
+
+    return df.mapInArrow(combined, df.schema)
+
+
+# Groups among which the keys of wall-clock windows are dealt out.
+KEY_GROUPS = 1024
+
+
 def wall_clock_windows(df: DataFrame, keys: Sequence[str], size_seconds: int) -> DataFrame:
     """Processing-time tumbling counts per key, closed on the wall clock even when the stream is idle.
 
-    Each record takes the processing time of its micro-batch.  A key's state
-    holds its open windows and a timer set to the earliest window end; when the
-    timer fires the window is emitted, whether or not more data has arrived.
+    Each record takes the processing time of its micro-batch.  Keys are dealt
+    out among ``KEY_GROUPS`` groups, so that one call of Python serves many of
+    them.  A group's state holds the open windows of its keys and a timer set to
+    the earliest window end; when the timer fires the windows are emitted,
+    whether or not more data has arrived.
     """
     keys = list(keys)
     size_us = int(size_seconds) * 1_000_000
-    zone = _zone(df)
-    stamped = df.select(*keys, F.current_timestamp().alias("_pt"), F.lit(0).cast("long").alias("_id"))
+    encoded, enc = encode_keys(df.select(*keys), keys)
+    start = F.floor(F.unix_micros(F.current_timestamp()) / size_us).cast("long") * size_us
+    counted = combine_equal_rows(encoded.select(*enc, start.alias("_start"), F.lit(1).cast("long").alias("_n")), "_n")
+    names = counted.columns
+    state_schema = StructType([StructField(f.name, ArrayType(f.dataType)) for f in counted.schema])
 
-    def update(key, pdfs, state):
+    def update(group, pdfs, state):
         now_us = state.getCurrentProcessingTimeMs() * 1000
-        starts, totals, records = (list(x) for x in state.get) if state.exists else ([], [], [])
-        open_windows = {s: [t, r] for s, t, r in zip(starts, totals, records)}
+        held = [pd.DataFrame(dict(zip(names, state.get)))] if state.exists else []
         if not state.hasTimedOut:
-            pdf = pd.concat(list(pdfs), ignore_index=True)
-            if not pdf.empty:
-                for s in (_micros(pdf["_pt"], zone) // size_us * size_us):
-                    acc = open_windows.setdefault(int(s), [0, 0])
-                    acc[0] += 1
-                    acc[1] += 1
-        closed = sorted(s for s in open_windows if s + size_us <= now_us)
-        out = None
-        if closed:
-            out = _rows("window", key, keys, closed, size_us, [open_windows[s][0] for s in closed],
-                        [open_windows[s][1] for s in closed])
-            for s in closed:
-                del open_windows[s]
-        if open_windows:
-            keep = sorted(open_windows)
-            state.update((keep, [open_windows[s][0] for s in keep], [open_windows[s][1] for s in keep]))
-            wait_ms = max(1, (keep[0] + size_us - now_us) // 1000 + 1)
-            state.setTimeoutDuration(int(wait_ms))
+            held += [pdf[names] for pdf in pdfs]
+        windows = pd.concat(held, ignore_index=True).groupby(names[:-1], as_index=False, sort=False)["_n"].sum()
+        closed = windows["_start"] + size_us <= now_us
+        still_open = windows[~closed]
+        if len(still_open):
+            state.update(tuple(still_open[c].tolist() for c in names))
+            state.setTimeoutDuration(max(1, (int(still_open["_start"].min()) + size_us - now_us) // 1000 + 1))
         else:
             state.remove()
-        if out is not None:
-            yield out
-
-    return stamped.groupBy(*keys).applyInPandasWithState(
-        update, _out_schema(stamped, keys), _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+        if closed.any():
+            yield windows[closed]
+
+    rows = counted.withColumn("_group", F.pmod(F.hash(*enc), F.lit(KEY_GROUPS))).groupBy("_group").applyInPandasWithState(
+        update, counted.schema, state_schema, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    decoded = [F.col(k) if k in enc else F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")).alias(k) for i, k in enumerate(keys)]
+    values = {"kind": F.lit("window"), "window_start": F.timestamp_micros("_start"),
+              "window_end": F.timestamp_micros(F.col("_start") + size_us), "total": F.col("_n"), "records": F.col("_n")}
+    return rows.select(*decoded, *[value.alias(name) for name, value in values.items()]).select(
+        "kind", *keys, "window_start", "window_end", "total", "records",
+        F.lit(None).cast("long").alias("id"), F.lit(None).cast("timestamp").alias("time"))
 
 
 def split_outputs(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

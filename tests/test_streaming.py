@@ -210,3 +210,26 @@ def test_windowed_word_count_across_a_restart(spark, tmp_path, delay, late_count
     want = {("", 0): 2, ("a", 0): 4, ("b", 0): 2, ("a", 100): 1, ("b", 100): 1} | ({("late", 0): 1} if late_counts else {})
     assert got == want
     assert found.count() == len(want)
+
+
+def test_wall_clock_windows_serve_many_words_at_once(spark, tmp_path):
+    import time
+
+    from runnel.streaming.windows import KEY_GROUPS, wall_clock_windows
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    word = F.when(F.col("id") % 3000 > 0, F.concat(F.lit("w"), F.col("id") % 3000))
+    spark.range(9000).select(word.alias("word")).write.parquet(source)
+    rows = wall_clock_windows(spark.readStream.schema("word string").parquet(source), ["word"], 2)
+    query = (rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(processingTime="1 second").start())
+    groups, end = 0, time.time() + 240
+    while time.time() < end and query.isActive:
+        states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        groups = max([groups, *states])
+        if groups and states[-1] == 0:
+            break
+        time.sleep(0.5)
+    query.stop()
+    assert 0 < groups <= KEY_GROUPS
+    counts = {r.word: r.n for r in spark.read.parquet(out).groupBy("word").agg(F.sum("records").alias("n")).collect()}
+    assert counts == {f"w{i}" if i else None: 3 for i in range(3000)}
