@@ -8,16 +8,17 @@ the sink's content read back as a table.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.binary import utf8_text
 from runnel.functions.text import format_arrow_pair
 from runnel.functions.time import iso_utc_text
-from runnel.operators.prefix import Prefix
+from runnel.operators.prefix import Buckets, Prefix, order_buckets
 from runnel.operators.tokenize import tokenize
 from runnel.operators.windows import (gap_when_contains, session, sliding, tumbling, weighted_counts,
                                       window_reduce)
@@ -189,9 +190,13 @@ def _paths(job: str) -> tuple[str, str]:
     return os.path.join(job, "out"), os.path.join(job, "checkpoint")
 
 
-def _line_time_bucket(seconds: int = 600) -> Column:
-    """Ten-minute stretches of receive time, which spread a hot word over tasks; -1 for totals from before."""
-    return F.coalesce(F.floor(F.unix_seconds("received_at") / seconds).cast("long"), F.lit(-1).cast("long"))
+# Rows of a micro-batch that one task adds up, about.
+ARRIVAL_BUCKET_ROWS = 100_000
+
+
+def _line_time_buckets(rows: DataFrame) -> Buckets | None:
+    """Stretches of receive time, which spread a hot word over tasks."""
+    return order_buckets(rows, "received_at", ARRIVAL_BUCKET_ROWS)
 
 
 def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str = "value", collapse: bool = True,
@@ -215,7 +220,7 @@ def run_running_word_count(spark: SparkSession, source: str, job: str, kind: str
         keys, tokens = ["word", "entry"], tokens.withColumn("entry", F.col("word"))
     elif kind == "aggregate":
         parts["n"] = Prefix("sum", F.lit(1))
-    sink = running_state_sink(out, os.path.join(job, "totals"), keys, LINE_ORDER, _line_time_bucket, parts,
+    sink = running_state_sink(out, os.path.join(job, "totals"), keys, LINE_ORDER, _line_time_buckets, parts,
                               history=kind == "list", show=["word", "cnt"] if show else ())
     run_with_sink(tokens, sink, ckpt)
 
@@ -225,7 +230,7 @@ def run_ttl_word_count(spark: SparkSession, source: str, job: str, ttl_seconds:
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     sink = expiring_totals_sink(out, os.path.join(job, "totals"), ["word"], "received_at", LINE_ORDER, ttl_seconds,
-                                _line_time_bucket, show=show)
+                                _line_time_buckets, show=show)
     run_with_sink(stream_tokens(lines, collapse=False), sink, ckpt)
 
 
@@ -233,7 +238,7 @@ def run_count_trigger_word_count(spark: SparkSession, source: str, job: str, n:
     """At every ``n``-th occurrence of a word, its count so far."""
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
-    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket, n, out="cnt", show=show)
+    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_buckets, n, out="cnt", show=show)
     run_with_sink(stream_tokens(lines), sink, ckpt)
 
 
@@ -262,7 +267,7 @@ def run_buffered_word_count(spark: SparkSession, source: str, job: str, n: int =
     out, ckpt = _paths(job)
     lines = _source(spark, source, "line_id", "received_at", "value")
     counts = os.path.join(job, "counts")
-    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_bucket)
+    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], LINE_ORDER, _line_time_buckets)
     release = full_batch_release_sink(out, os.path.join(job, "remainder"), LINE_ORDER, n)
     run_with_sink(stream_tokens(lines), in_turn(count, counts, release, ["word", *LINE_ORDER, "cnt"]), ckpt)
 
@@ -278,7 +283,7 @@ def run_event_count_trigger(spark: SparkSession, source: str, job: str, n: int =
     """Count-triggered totals per word over a stream of word records (order: ``event_id``)."""
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
-    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], ["event_id"], _event_bucket, n, "cnt")
+    sink = count_trigger_sink(out, os.path.join(job, "totals"), ["word"], ["event_id"], _event_buckets, n, "cnt")
     run_with_sink(records, sink, ckpt)
 
 
@@ -287,7 +292,7 @@ def run_event_full_batches(spark: SparkSession, source: str, job: str, n: int =
     out, ckpt = _paths(job)
     records = _source(spark, source, "event_id", "word", "cnt").dropDuplicates(["event_id"])
     counts = os.path.join(job, "counts")
-    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], ["event_id"], _event_bucket, "cnt", "total")
+    count = running_totals_sink(counts, os.path.join(job, "totals"), ["word"], ["event_id"], _event_buckets, "cnt", "total")
     release = full_batch_release_sink(out, os.path.join(job, "remainder"), ["event_id"], n)
     run_with_sink(records, in_turn(count, counts, release, ["event_id", "word", "total"]), ckpt)
 
@@ -299,7 +304,7 @@ def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str
                .dropDuplicates(["topic", "partition", "offset"]))
     toks = tokenize(records.select("partition", "offset", utf8_text("value").alias("value")), "value",
                     token="word")
-    count = running_totals_sink(out, os.path.join(job, "totals"), ["word"], ["partition", "offset", "pos"], _offset_bucket)
+    count = running_totals_sink(out, os.path.join(job, "totals"), ["word"], ["partition", "offset", "pos"], _offset_buckets)
     publish = publish_batches(os.path.join(job, "messages"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -310,15 +315,16 @@ def run_topic_word_count(spark: SparkSession, source: str, job: str, topic: str
     run_with_sink(toks, sink, ckpt)
 
 
-def _event_bucket(ids: int = 1_000_000) -> Column:
-    """Stretches of ``event_id``, which spread a hot word over tasks; -1 for totals from before."""
-    return F.coalesce(F.floor(F.col("event_id") / ids).cast("long"), F.lit(-1).cast("long"))
+def _event_buckets(rows: DataFrame) -> Buckets | None:
+    """Stretches of ``event_id``, which spread a hot word over tasks."""
+    return order_buckets(rows, "event_id", ARRIVAL_BUCKET_ROWS)
 
 
-def _offset_bucket(offsets: int = 1_000_000) -> Column:
+def _offset_buckets(rows: DataFrame, offsets: int = 1_000_000) -> Buckets:
     """Stretches of a partition's offsets, rising with partition and offset; -1 for totals from before."""
-    return F.coalesce(F.shiftleft(F.col("partition").cast("long"), 40) + F.floor(F.col("offset") / offsets),
-                      F.lit(-1)).cast("long")
+    stretch = F.coalesce(F.shiftleft(F.col("partition").cast("long"), 40) + F.floor(F.col("offset") / offsets),
+                         F.lit(-1)).cast("long")
+    return Buckets(stretch, math.ceil(max(1, rows.count()) / ARRIVAL_BUCKET_ROWS))
 
 
 def read_output(spark: SparkSession, job: str) -> DataFrame:

@@ -123,3 +123,19 @@ def test_every_written_row_is_printed(spark, tmp_path):
     words = Counter(word for line in lines[:40] for word in line[2].split())
     printed = Counter((done.stdout + done.stderr).splitlines())
     assert all(printed[f"{word},{n}"] == 1 for word, total in words.items() for n in range(1, total + 1))
+
+
+@pytest.mark.parametrize("run, columns, counted", [
+    (streams.run_running_word_count, ["word", "cnt"], "out"), (streams.run_ttl_word_count, ["word", "cnt"], "out"),
+    (streams.run_count_trigger_word_count, ["word", "fire_no", "cnt"], "totals-rows")])
+def test_large_micro_batches_are_dealt_out_among_more_tasks(spark, monkeypatch, run, columns, counted):
+    def written():
+        job = delivered(spark, thirds(made_lines()), lambda source, job: run(spark, source, job))
+        rows = streams.read_output(spark, job).select(*columns, "line_id", "pos").collect()
+        return Counter(map(tuple, rows)), len(spark.read.parquet(os.path.join(job, counted)).inputFiles())
+
+    whole, few = written()
+    monkeypatch.setattr(streams, "ARRIVAL_BUCKET_ROWS", 10)
+    split, many = written()
+    assert split == whole
+    assert many > 2 * few
